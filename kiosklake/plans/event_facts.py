@@ -56,7 +56,7 @@ DEVICE_EVENT_KEY = ["location", "session", "lcategory", "ltype", "eventtime"]
 def device_event_fact(events: DataFrame, links: DataFrame) -> DataFrame:
     """One row per device-event key from its newest arrival (greatest ``_ts``, then id)."""
     ev = keyed_events(events, links)
-    latest = latest_per_key(ev, DEVICE_EVENT_KEY, [F.col("_ts").desc(), F.col("id").desc()])
+    latest = latest_per_key(ev, DEVICE_EVENT_KEY, [F.col("_ts").desc(), F.col("id").desc(), F.col("bronze_path").desc()])
     return latest.select(
         "location",
         "session",
@@ -128,7 +128,9 @@ def user_behaviour_fact(events: DataFrame) -> DataFrame:
         (F.lower("module") == "kiosk") & F.col("category").isin(*BEHAVIOUR_CATEGORIES) & F.col("data").isNotNull() & (F.col("data") != "")
     )
     ev = ev.withColumn("session", session_key()).withColumn("eventtime", iso_utc("instant"))
-    latest = latest_per_key(ev, ["location", "session", "category", "type", "eventtime"], [F.col("_ts").desc(), F.col("id").desc()])
+    latest = latest_per_key(
+        ev, ["location", "session", "category", "type", "eventtime"], [F.col("_ts").desc(), F.col("id").desc(), F.col("bronze_path").desc()]
+    )
     p = latest.withColumn("_ok", valid_json("data")).withColumn("_p", F.from_json("data", UI_PAYLOAD))
     ok = F.col("_ok")
     return p.select(
