@@ -45,7 +45,8 @@ def device_state(spark: SparkSession, root: str) -> DataFrame:
     )
     minutes = (F.unix_micros("healthdatatime") - F.unix_micros("statuschangetime")) / F.lit(60_000_000.0)
     return snaps.select(
-        "locationid", "deviceid", "healthdatatime", "status", health_state("status").alias("state"), F.greatest(F.lit(0.0), minutes).alias("minutes")
+        "locationid", "deviceid", "healthdatatime", "status", health_state("status").alias("state"),
+        F.when(F.col("statuschangetime").isNotNull(), F.greatest(F.lit(0.0), minutes)).alias("minutes"),
     )
 
 
