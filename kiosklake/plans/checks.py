@@ -156,8 +156,10 @@ def anomaly_report(spark: SparkSession, root: str, as_of: str = "2025-04-01T00:0
         F.count_if(F.col("t") > F.lit(as_of).cast("timestamp")).alias("futureevents"),
         F.count_if(F.col("_ts") < F.floor(F.unix_micros("t") / 1_000_000)).alias("earlyarrivals"),
     )
-    # Both sides are single-row aggregates; join them on a constant key.
-    return orders.withColumn("_k", F.lit(1)).join(events.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    # Both sides are single-row aggregates: stack them and keep each count.
+    cols = ["nullbusinessdate", "badinstants", "futureevents", "earlyarrivals"]
+    stacked = orders.unionByName(events, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def validation_reasons() -> F.Column:
