@@ -61,22 +61,35 @@ def to_local(utc_wall, zone) -> Column:
     return F.convert_timezone(F.lit("UTC"), col_of(zone), col_of(utc_wall))
 
 
-def valid_zones(spark: SparkSession) -> DataFrame:
-    """One row per time-zone id the JVM accepts (a bounded list of ~600)."""
-    try:
-        ids = sorted(str(z) for z in spark._jvm.java.time.ZoneId.getAvailableZoneIds())
-    except Exception:
-        import zoneinfo
+_ZONES: list[tuple[str, ...]] = []
 
-        ids = sorted(zoneinfo.available_timezones())
-    return spark.createDataFrame([(z,) for z in ids], "zone string")
+
+def zone_ids(spark: SparkSession) -> tuple[str, ...]:
+    """Time-zone ids the JVM accepts (about 600; Python's list as a fallback), read once."""
+    if not _ZONES:
+        try:
+            ids = tuple(sorted(str(z) for z in spark._jvm.java.time.ZoneId.getAvailableZoneIds()))
+        except Exception:
+            import zoneinfo
+
+            ids = tuple(sorted(zoneinfo.available_timezones()))
+        _ZONES.append(ids)
+    return _ZONES[0]
+
+
+def usable_zone(spark: SparkSession, tz) -> Column:
+    """The trimmed zone when it is a known id, else the default zone.
+
+    The known ids become a hash-set lookup (``InSet``) inside the generated
+    code: no join and no shuffle.
+    """
+    t = F.trim(col_of(tz))
+    return F.when(t.isin(*zone_ids(spark)), t).otherwise(F.lit(DEFAULT_ZONE))
 
 
 def with_zone(df: DataFrame, tz_col: str, out: str = "zone") -> DataFrame:
     """Add ``out``: ``tz_col`` when it names a known zone, else the default zone."""
-    zones = valid_zones(df.sparkSession).withColumnRenamed("zone", "_zone_ok")
-    joined = df.join(zones, F.trim(F.col(tz_col)) == F.col("_zone_ok"), "left")
-    return joined.withColumn(out, F.coalesce(F.col("_zone_ok"), F.lit(DEFAULT_ZONE))).drop("_zone_ok")
+    return df.withColumn(out, usable_zone(df.sparkSession, tz_col))
 
 
 # Preference dayparts on the local hour.
