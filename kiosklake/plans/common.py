@@ -1,5 +1,11 @@
 """Building blocks shared by the fact, report and feature jobs.
 
+Reference tables (organisations, locations, links, kiosks, menus, modifier
+rules) are bounded by the number of restaurants, not by activity, so joins
+of activity rows against them broadcast the reference side.  Tables that
+grow with activity (loyalty accounts, orders, events) are never broadcast
+by hand; adaptive execution decides from measured sizes.
+
 * ``placed_orders``: newest version of each placed order document.
 * ``locations``: newest organisations row per location with a usable zone.
 * ``with_local_time``: UTC order time and its local wall clock per location.
@@ -52,7 +58,9 @@ def with_local_time(orders: DataFrame, orgs: DataFrame, loc_col: str = "location
     Orders at a location without a usable zone use the default zone.
     """
     locs = locations(orgs).select(F.col("locationid").alias("_loc"), F.col("zone").alias("_zone"))
-    joined = orders.join(locs, F.col(loc_col) == F.col("_loc"), "left")
+    # One row per location: reference data bounded by the number of restaurants,
+    # so it is broadcast and a busy location's orders are never shuffled together.
+    joined = orders.join(F.broadcast(locs), F.col(loc_col) == F.col("_loc"), "left")
     zone = F.coalesce(F.col("_zone"), F.lit("America/New_York"))
     return (
         joined.withColumn("orderutc", iso_utc("orderDate"))

@@ -37,7 +37,7 @@ def device_state(spark: SparkSession, root: str) -> DataFrame:
     kiosks = latest_per_key(t.kiosks(), ["kioskid"], [F.col("modifiedon").desc(), F.col("locationid").desc()]).filter(F.col("status") == 2)
     live_locs = latest_organizations(t.organizations()).filter(F.col("status") == 2).select(F.col("id").alias("locationid"))
     live = kiosks.join(live_locs, "locationid", "left_semi").select(F.col("kioskid").alias("deviceid"))
-    snaps = t.device_health().join(live, "deviceid", "left_semi")
+    snaps = t.device_health().join(F.broadcast(live), "deviceid", "left_semi")
     snaps = latest_per_key(
         snaps,
         ["locationid", "deviceid", "healthdatatime"],
@@ -86,7 +86,8 @@ def device_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Hourly telemetry of known kiosks with readings rescaled to fractions."""
     t = Tables(spark, root)
     peaks = readings_peaks(t.device_readings())
-    peaks = peaks.join(t.kiosks().select(F.col("kioskid").alias("deviceid")), "deviceid", "left_semi")
+    kiosk_ids = t.kiosks().select(F.col("kioskid").alias("deviceid")).distinct()
+    peaks = peaks.join(F.broadcast(kiosk_ids), "deviceid", "left_semi")
     return peaks.select(
         "deviceid", "locationid", "dateid", rescale("cpuvalue", "deviceid").alias("cpuvalue"), rescale("memoryvalue", "deviceid").alias("memoryvalue")
     )

@@ -40,7 +40,7 @@ def known_pairs(links: DataFrame) -> DataFrame:
 
 def keyed_events(events: DataFrame, links: DataFrame) -> DataFrame:
     """Kiosk events of known company/location pairs with their device-event key."""
-    ev = events.filter(F.lower("module") == "kiosk").join(known_pairs(links), ["company", "location"], "left_semi")
+    ev = events.filter(F.lower("module") == "kiosk").join(F.broadcast(known_pairs(links)), ["company", "location"], "left_semi")
     return (
         ev.withColumn("session", session_key())
         .withColumn("lcategory", F.lower("category"))
@@ -255,7 +255,7 @@ def non_test_kiosks(kiosks: DataFrame) -> DataFrame:
 
 def aborted_orders_from(events: DataFrame, kiosks: DataFrame) -> DataFrame:
     ev = events.filter(F.col("category").isin("Order", "insight") & F.col("type").isin(*ABORT_TYPES) & ~is_blank("token"))
-    ev = ev.join(non_test_kiosks(kiosks), "device", "left_semi").withColumn("t", iso_utc("instant"))
+    ev = ev.join(F.broadcast(non_test_kiosks(kiosks)), "device", "left_semi").withColumn("t", iso_utc("instant"))
     latest = latest_per_key(ev, ["location", "token"], [F.col("t").desc_nulls_last(), F.col("_ts").desc(), F.col("id").desc()])
     session = blank_to_null_raw(json_field("data", "$.order.sessionId"))
     data = F.coalesce(F.col("data"), F.lit(""))

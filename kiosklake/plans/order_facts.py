@@ -360,7 +360,7 @@ def offer_analysis_from(docs: DataFrame, menu: DataFrame) -> DataFrame:
     members = menu.select(F.col("locationid").alias("_loc"), F.col("categoryid").alias("_cat"), F.col("menuitemid").alias("_item")).distinct()
     selected = cat_offers.select("transactionheaderid", "promptid", "locationId", "offeredid", F.explode("sel").alias("s"))
     cat_rows = selected.join(
-        members,
+        F.broadcast(members),
         (F.col("locationId") == F.col("_loc")) & (F.col("offeredid") == F.col("_cat")) & (F.col("s.itemId") == F.col("_item")),
         "inner",
     ).select("transactionheaderid", "promptid", "offeredid", F.lit("category").alias("offertype"), F.col("s.itemId").alias("selecteditemid"), selected_quantity(F.col("s.quantity")).alias("quantity"))
@@ -496,7 +496,7 @@ def order_options(h: DataFrame) -> DataFrame:
 
 def labelled_options(h: DataFrame, mods: DataFrame) -> DataFrame:
     rules = modifier_rules(mods)
-    x = order_options(h).join(rules, (F.col("modifiergroupid") == F.col("_g")) & (F.col("modifierid") == F.col("_m")), "left")
+    x = order_options(h).join(F.broadcast(rules), (F.col("modifiergroupid") == F.col("_g")) & (F.col("modifierid") == F.col("_m")), "left")
     seltype, action = label_selection()
     return x.withColumn("selectiontype", seltype).withColumn("action", action)
 

@@ -56,7 +56,7 @@ def file_counts(spark: SparkSession, sink: str) -> DataFrame:
 def device_event_keys(events: DataFrame, links: DataFrame) -> DataFrame:
     """Kiosk events of known company/location pairs with the device-event key."""
     pairs = links.select(F.col("organizationid").alias("company"), F.col("locationid").alias("location")).distinct()
-    ev = events.filter(F.lower("module") == "kiosk").join(pairs, ["company", "location"], "left_semi")
+    ev = events.filter(F.lower("module") == "kiosk").join(F.broadcast(pairs), ["company", "location"], "left_semi")
     return ev.select(
         "location",
         session_key().alias("session"),
