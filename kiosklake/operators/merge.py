@@ -22,10 +22,18 @@ GREATEST = "greatest"  # the greater of both
 
 
 def _sides(target: DataFrame, incoming: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
-    s = incoming.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
-    j = t.join(s, list(keys), "full_outer")
-    return j.withColumn("_in_t", F.coalesce("_in_t", F.lit(False))).withColumn("_in_s", F.coalesce("_in_s", F.lit(False)))
+    """Full outer join of both sides on ``keys``, matched null-safely.
+
+    Stored and incoming values appear as ``_t_<col>`` and ``_s_<col>``;
+    ``_in_t`` / ``_in_s`` tell which side a key came from.
+    """
+    t = target.select(*[F.col(k).alias(f"_tk_{k}") for k in keys], *[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
+    s = incoming.select(*[F.col(k).alias(f"_sk_{k}") for k in keys], *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
+    j = t.join(s, [F.col(f"_tk_{k}").eqNullSafe(F.col(f"_sk_{k}")) for k in keys], "full_outer")
+    j = j.withColumn("_in_t", F.coalesce("_in_t", F.lit(False))).withColumn("_in_s", F.coalesce("_in_s", F.lit(False)))
+    key_cols = [F.when(F.col("_in_t"), F.col(f"_tk_{k}")).otherwise(F.col(f"_sk_{k}")).alias(k) for k in keys]
+    rest = [c for c in j.columns if not c.startswith("_tk_") and not c.startswith("_sk_")]
+    return j.select(*key_cols, *rest)
 
 
 def scd1_merge(

@@ -153,18 +153,26 @@ def batch_milestones(events: DataFrame, folder: Column, milestones=MERGED_MILEST
 def merge_milestones(stored: DataFrame, incoming: DataFrame, milestones=MERGED_MILESTONES) -> DataFrame:
     """Stored values are kept; missing ones are filled from the earliest load.
 
-    Comparing the source folders makes the merge independent of the order
-    and repetition of micro-batches, so replaying a batch changes nothing.
+    Each value carries its landing folder.  A value from an earlier folder
+    wins; values from the same folder (a folder split over micro-batches)
+    combine as first or last time.  The merge therefore does not depend on
+    how folders are grouped into micro-batches, and replaying a batch
+    changes nothing.
     """
     keys = ["location", "token", "device"]
-    s = stored.select(*keys, *[F.col(c).alias(f"s_{c}") for c in stored.columns if c not in keys])
-    i = incoming.select(*keys, *[F.col(c).alias(f"i_{c}") for c in incoming.columns if c not in keys])
-    j = s.join(i, keys, "full_outer")
+    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns], F.lit(True).alias("_s"))
+    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns], F.lit(True).alias("_i"))
+    # Key parts may be NULL (a session without a device), so keys match null-safely.
+    cond = [F.col(f"s_{k}").eqNullSafe(F.col(f"i_{k}")) for k in keys]
+    j = s.join(i, cond, "full_outer")
+    j = j.select(*[F.when(F.col("_s").isNotNull(), F.col(f"s_{k}")).otherwise(F.col(f"i_{k}")).alias(k) for k in keys], "*")
     cols = []
-    for name, *_ in milestones:
+    for name, _, _, how in milestones:
         sv, sf, iv, inf = F.col(f"s_{name}"), F.col(f"s_{name}_from"), F.col(f"i_{name}"), F.col(f"i_{name}_from")
-        take_in = sv.isNull() | (iv.isNotNull() & (inf < sf))
-        cols += [F.when(take_in, iv).otherwise(sv).alias(name), F.when(take_in, inf).otherwise(sf).alias(f"{name}_from")]
+        combined = F.least(sv, iv) if how == "min" else F.greatest(sv, iv)
+        value = F.when(sv.isNull(), iv).when(iv.isNull(), sv).when(inf < sf, iv).when(inf == sf, combined).otherwise(sv)
+        source = F.when(sv.isNull(), inf).when(iv.isNull(), sf).when(inf < sf, inf).otherwise(sf)
+        cols += [value.alias(name), source.alias(f"{name}_from")]
     return j.select(*keys, *cols)
 
 

@@ -121,3 +121,12 @@ def test_duplicate_report_counts_null_keys(spark):
     assert (r.duplicatekeys, r.surplusrows, r.worstcopies) == (2, 3, 3)
     r1 = quality.duplicate_report(spark.createDataFrame([("x",)], "k string"), ["k"], "t").first()
     assert (r1.duplicatekeys, r1.surplusrows, r1.worstcopies) == (0, 0, 1)
+
+
+def test_merges_match_null_key_parts(spark):
+    target = spark.createDataFrame([("a", None, 1), ("b", "x", None)], "k string, d string, v int")
+    incoming = spark.createDataFrame([("a", None, 5), ("b", "x", 7), ("c", None, 9)], "k string, d string, v int")
+    filled = merge.fill_missing(target, incoming, ["k", "d"], ["v"])
+    assert rows(filled) == [("a", None, 1), ("b", "x", 7), ("c", None, 9)]
+    merged = merge.scd1_merge(target, incoming, ["k", "d"], ["v"])
+    assert sorted(r.action for r in merged.collect()) == ["insert", "update", "update"]
