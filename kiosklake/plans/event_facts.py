@@ -485,3 +485,26 @@ def route_events(spark: SparkSession, root: str) -> DataFrame:
     ev = Tables(spark, root).kiosk_events().filter(F.lower("application") == "nge").withColumn("route", route_of())
     ev = ev.filter(F.col("route").isNotNull())
     return ev.groupBy("route", "id", "location").agg(F.min("_ts").alias("firstts"), F.count(F.lit(1)).alias("copies"))
+
+
+def append_ui_names(stored: DataFrame, discovered: DataFrame) -> DataFrame:
+    """Insert-only UI dimension: names not stored yet get keys after the stored maximum.
+
+    ``stored`` holds (kind, name, firstseen, uikey); new names are numbered in
+    order of first sighting, then kind and name.
+    """
+    from kiosklake.operators.keys import assign_keys, insert_missing
+
+    new = insert_missing(stored.select("kind", "name"), discovered, ["kind", "name"])
+    top = stored.agg(F.coalesce(F.max("uikey"), F.lit(0)).alias("m")).first()["m"]
+    order = [F.col("firstseen").asc_nulls_last(), F.col("kind").asc(), F.col("name").asc()]
+    keyed = assign_keys(new, int(top), order, "uikey")
+    return stored.unionByName(keyed.select("kind", "name", "firstseen", "uikey"))
+
+
+def resolve_ui_keys(behaviour: DataFrame, names: DataFrame) -> DataFrame:
+    """Behaviour rows with the surrogate keys of their view and view/element names."""
+    views = F.broadcast(names.filter(F.col("kind") == "view").select(F.col("name").alias("_v"), F.col("uikey").alias("viewkey")))
+    elements = F.broadcast(names.filter(F.col("kind") == "element").select(F.col("name").alias("_e"), F.col("uikey").alias("elementkey")))
+    b = behaviour.join(views, F.col("view") == F.col("_v"), "left").drop("_v")
+    return b.join(elements, F.concat_ws("/", "view", "element") == F.col("_e"), "left").drop("_e")

@@ -197,6 +197,46 @@ def merge_order_timing(spark: SparkSession, incoming: DataFrame, path: str) -> i
     return write_version(spark, merged, path).count()
 
 
+def refresh_dimensions(spark: SparkSession, root: str, warehouse: str, as_of: str) -> DataFrame:
+    """Type 1 refresh of every staged dimension into ``<warehouse>/dim_<name>``.
+
+    Each dimension keeps the newest staged row per natural key; changed rows
+    get a new update stamp, new keys an insert stamp, and rows are never
+    deleted.  Dimensions with surrogate keys number new keys after the stored
+    maximum.  Returns each dimension's row count.
+    """
+    from kiosklake.operators.keys import assign_keys
+    from kiosklake.operators.merge import scd1_merge
+    from kiosklake.plans.dimensions import DIMENSION_SPECS, refresh_dimension
+    from kiosklake.sources.tables import Tables
+
+    t = Tables(spark, root)
+    keyed = {"menuitem": "id", "itemcategory": "id", "kiosk": "id", "frequentcustomer": "customerkey"}
+    now = F.lit(as_of).cast("timestamp")
+    wh = warehouse.rstrip("/")
+    counts = []
+    for name, table, keys, order in DIMENSION_SPECS:
+        stage = refresh_dimension(t.read(table), keys, order)
+        tracked = [c for c in stage.columns if c not in keys]
+        path = f"{wh}/dim_{name}"
+        prior = read_latest(spark, path)
+        if prior is None:
+            empty = stage.limit(0).withColumn("insertedat", now).withColumn("updatedat", now)
+            prior = empty if name not in keyed else empty.withColumn(keyed[name], F.lit(0).cast("long"))
+        merged = scd1_merge(prior, stage, keys, tracked, as_of=now, stamps=("insertedat", "updatedat"))
+        if name in keyed:
+            key = keyed[name]
+            old = prior.select(*[F.col(k).alias(f"_o_{k}") for k in keys], F.col(key))
+            merged = merged.join(old, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys], "left").drop(*[f"_o_{k}" for k in keys])
+            top = prior.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
+            fresh = merged.filter(F.col(key).isNull()).drop(key)
+            numbered = assign_keys(fresh, int(top), [F.col(k).asc_nulls_last() for k in keys], key)
+            merged = merged.filter(F.col(key).isNotNull()).unionByName(numbered)
+        written = write_version(spark, merged.drop("action"), path)
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "dimension string, rowcount bigint")
+
+
 # ---------------------------------------------------------------------------
 # Registry-driven hourly run
 # ---------------------------------------------------------------------------
