@@ -1,9 +1,10 @@
 """Flatten nested order documents into silver entity rows.
 
 Each function takes order documents (already filtered to the wanted type)
-and returns one row per nested element.  ``explode`` is a narrow,
-per-row operation: no shuffle, and nested-field pruning means the Parquet
-scan only reads the struct fields a job selects.
+and returns one row per nested element; ``carry`` names document columns to
+keep on every row (for example the order time that partitions the output).
+``explode`` is a narrow, per-row operation: no shuffle, and nested-field
+pruning means the Parquet scan only reads the struct fields a job selects.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ def n_or_zero(c) -> F.Column:
     return F.coalesce(F.size(c), F.lit(0)).cast("int")
 
 
-def order_headers(docs: DataFrame) -> DataFrame:
+def order_headers(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One header row per document: kiosk, identity and totals."""
     n_items = n_or_zero("items")
     return docs.select(
+        *carry,
         "id",
         "orderId",
         "locationId",
@@ -38,10 +40,11 @@ def order_headers(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_payments(docs: DataFrame) -> DataFrame:
+def order_payments(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per payment element, with card details."""
-    x = docs.select("id", "locationId", "_ts", F.explode("paymentDetails").alias("p"))
+    x = docs.select(*carry, "id", "locationId", "_ts", F.explode("paymentDetails").alias("p"))
     return x.select(
+        *carry,
         "id",
         "locationId",
         "_ts",
@@ -55,10 +58,11 @@ def order_payments(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_items(docs: DataFrame) -> DataFrame:
+def order_items(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item element (combos excluded)."""
-    x = docs.select("id", "locationId", "_ts", F.explode("items").alias("i"))
+    x = docs.select(*carry, "id", "locationId", "_ts", F.explode("items").alias("i"))
     return x.select(
+        *carry,
         "id",
         "locationId",
         "_ts",
@@ -79,12 +83,13 @@ def order_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def item_modifiers(docs: DataFrame) -> DataFrame:
+def item_modifiers(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per option of each item; combo components are not expanded."""
-    x = docs.select("id", "locationId", F.explode("items").alias("i")).select(
-        "id", "locationId", "i.orderItemId", "i.menuItemId", F.explode("i.options").alias("o")
+    x = docs.select(*carry, "id", "locationId", F.explode("items").alias("i")).select(
+        *carry, "id", "locationId", "i.orderItemId", "i.menuItemId", F.explode("i.options").alias("o")
     )
     return x.select(
+        *carry,
         "id",
         "locationId",
         F.col("orderItemId").alias("orderitemid"),
@@ -101,12 +106,13 @@ def item_modifiers(docs: DataFrame) -> DataFrame:
     )
 
 
-def combo_items(docs: DataFrame) -> DataFrame:
+def combo_items(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per combo component selection; component cents from its price."""
-    x = docs.select("id", "locationId", F.explode("combos").alias("c")).select(
-        "id", "locationId", "c", F.explode("c.componentSelections").alias("s")
+    x = docs.select(*carry, "id", "locationId", F.explode("combos").alias("c")).select(
+        *carry, "id", "locationId", "c", F.explode("c.componentSelections").alias("s")
     )
     return x.select(
+        *carry,
         "id",
         "locationId",
         F.col("c.comboId").alias("comboid"),
@@ -121,10 +127,11 @@ def combo_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def upsell_prompts(docs: DataFrame) -> DataFrame:
+def upsell_prompts(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per upsell prompt, keeping offered and selected item ids."""
-    x = docs.select("id", "locationId", F.explode("upsellInformation.upsellPrompt").alias("p"))
+    x = docs.select(*carry, "id", "locationId", F.explode("upsellInformation.upsellPrompt").alias("p"))
     return x.select(
+        *carry,
         "id",
         "locationId",
         F.col("p.promptId").alias("promptid"),
@@ -136,11 +143,12 @@ def upsell_prompts(docs: DataFrame) -> DataFrame:
     )
 
 
-def modifier_sessions(docs: DataFrame) -> DataFrame:
+def modifier_sessions(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with its impression and interaction arrays."""
     x = docs.filter(F.col("upsellInformation").isNotNull())
     imps = F.col("upsellInformation.modifierImpressions")
     return x.select(
+        *carry,
         "id",
         "locationId",
         "_ts",
@@ -150,12 +158,13 @@ def modifier_sessions(docs: DataFrame) -> DataFrame:
     )
 
 
-def modifier_impressions(docs: DataFrame) -> DataFrame:
+def modifier_impressions(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per recommended modifier of each modifier impression."""
-    x = docs.select("id", "locationId", F.explode("upsellInformation.modifierImpressions").alias("m")).select(
-        "id", "locationId", "m.itemId", "m.strategy", F.explode("m.recommendations").alias("r")
+    x = docs.select(*carry, "id", "locationId", F.explode("upsellInformation.modifierImpressions").alias("m")).select(
+        *carry, "id", "locationId", "m.itemId", "m.strategy", F.explode("m.recommendations").alias("r")
     )
     return x.select(
+        *carry,
         "id",
         "locationId",
         F.col("itemId").alias("itemid"),
@@ -170,12 +179,13 @@ def modifier_impressions(docs: DataFrame) -> DataFrame:
     )
 
 
-def modifier_interactions(docs: DataFrame) -> DataFrame:
+def modifier_interactions(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per recorded modifier action."""
     from kiosklake.functions.times import iso_utc
 
-    x = docs.select("id", "locationId", F.explode("upsellInformation.modifierInteractions").alias("a"))
+    x = docs.select(*carry, "id", "locationId", F.explode("upsellInformation.modifierInteractions").alias("a"))
     return x.select(
+        *carry,
         "id",
         "locationId",
         F.col("a.itemId").alias("itemid"),
@@ -186,9 +196,10 @@ def modifier_interactions(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_refunds(docs: DataFrame) -> DataFrame:
+def order_refunds(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Refund documents with their original and refund transaction ids."""
     return docs.select(
+        *carry,
         "id",
         "type",
         "orderId",

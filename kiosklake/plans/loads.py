@@ -315,36 +315,37 @@ def hourly_bronze_run(
 # ---------------------------------------------------------------------------
 
 
-def silver_entities(docs: DataFrame) -> dict[str, DataFrame]:
+def silver_entities(docs: DataFrame, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """The ten silver entity tables of a set of order documents."""
     placed = docs.filter(F.col("type") == PLACED)
     return {
-        "order_header": flatten.order_headers(placed),
-        "order_payment": flatten.order_payments(placed),
-        "order_item": flatten.order_items(placed),
-        "item_modifier": flatten.item_modifiers(placed),
-        "combo_item": flatten.combo_items(placed),
-        "upsell_prompt": flatten.upsell_prompts(placed),
-        "modifier_session": flatten.modifier_sessions(placed),
-        "modifier_impression": flatten.modifier_impressions(placed),
-        "modifier_interaction": flatten.modifier_interactions(placed),
-        "order_refund": flatten.order_refunds(docs.filter(F.col("type").isin(*REFUND_TYPES))),
+        "order_header": flatten.order_headers(placed, carry),
+        "order_payment": flatten.order_payments(placed, carry),
+        "order_item": flatten.order_items(placed, carry),
+        "item_modifier": flatten.item_modifiers(placed, carry),
+        "combo_item": flatten.combo_items(placed, carry),
+        "upsell_prompt": flatten.upsell_prompts(placed, carry),
+        "modifier_session": flatten.modifier_sessions(placed, carry),
+        "modifier_impression": flatten.modifier_impressions(placed, carry),
+        "modifier_interaction": flatten.modifier_interactions(placed, carry),
+        "order_refund": flatten.order_refunds(docs.filter(F.col("type").isin(*REFUND_TYPES)), carry),
     }
 
 
 def silver_fan_out(docs: DataFrame, silver_root: str) -> DataFrame:
     """Write the ten silver tables partitioned by UTC order date and hour.
 
-    Returns rows per table and partition.  Each table's touched partitions
-    are replaced (dynamic overwrite), so rerunning an hour is idempotent.
+    Each row carries its document's order time through the flattening (no
+    join back).  Each table's touched partitions are replaced (dynamic
+    overwrite), so rerunning an hour is idempotent.  Returns rows per table
+    and partition.
     """
     from kiosklake.functions.times import iso_utc
 
-    times = docs.select("id", "_ts", iso_utc("orderDate").alias("orderutc")).distinct()
+    timed = docs.withColumn("orderutc", iso_utc("orderDate"))
     report = None
-    for name, df in silver_entities(docs).items():
-        timed = df.join(times, ["id", "_ts"], "left") if "_ts" in df.columns else df.join(times.drop("_ts").distinct(), "id", "left")
-        r = bronze.write_silver(timed, f"{silver_root.rstrip('/')}/{name}").withColumn("entity", F.lit(name))
+    for name, df in silver_entities(timed, ("orderutc",)).items():
+        r = bronze.write_silver(df, f"{silver_root.rstrip('/')}/{name}").withColumn("entity", F.lit(name))
         report = r if report is None else report.unionByName(r)
     return report.select("entity", "date", "hour", "rows")
 
