@@ -82,3 +82,39 @@ def trigram_similarity(ta, tb) -> Column:
     inter = F.size(F.array_intersect(ta, tb))
     union = F.size(F.array_union(ta, tb))
     return F.when(union > 0, inter / union).otherwise(F.lit(0.0))
+
+
+def array_to_text(c) -> Column:
+    """A JSON array of strings as comma-separated title-cased text (NULL on bad JSON).
+
+    Words are split on anything that is not a letter or digit, so
+    ``"gluten-free"`` becomes ``"Gluten-Free"``.
+    """
+    items = F.from_json(col_of(c), "array<string>")
+
+    def title(s):
+        return F.regexp_replace(F.lower(s), r"(^|[^\p{L}\p{N}])(\p{L})", "$1\u0000$2")
+
+    cased = F.transform(items, lambda s: _upper_marked(title(s)))
+    return F.array_join(cased, ", ")
+
+
+def _upper_marked(s) -> Column:
+    # Upper-case every letter that follows the marker, then drop the markers.
+    parts = F.split(s, "\u0000")
+    head = F.element_at(parts, 1)
+    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    fixed = F.transform(rest, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    return F.concat(head, F.array_join(fixed, ""))
+
+
+def upsell_level(c) -> Column:
+    """Upsell level spellings folded to item, order, aiitem or aiorder (else NULL)."""
+    folded = F.regexp_replace(F.lower(col_of(c)), r"[-_ ]", "")
+    return F.when(folded.isin("item", "order", "aiitem", "aiorder"), folded)
+
+
+def upsell_type(c) -> Column:
+    """Display label of an upsell level: Item, Order, AI-Item or AI-Order."""
+    lvl = upsell_level(c)
+    return F.when(lvl == "item", "Item").when(lvl == "order", "Order").when(lvl == "aiitem", "AI-Item").when(lvl == "aiorder", "AI-Order")

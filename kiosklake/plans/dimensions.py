@@ -282,3 +282,45 @@ def classify_items(spark: SparkSession, root: str) -> DataFrame:
     cls, typ = classify("categoryname")
     return m.select("locationid", "categoryid", "menuitemid", "categoryname", cls.alias("itemclass"), typ.cast("int").alias("itemclasstype"))
 
+
+
+def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """Hourly calendar from ``start`` to ``end`` with day, week, month, quarter and daypart.
+
+    ``dateid`` is the ``yyyyMMddHH`` hour id; the week counts Sundays from
+    2023-01-01 and wraps at 52, with Sunday as weekday 0.  Join a holiday list
+    on ``date``.
+    """
+    from kiosklake.functions.times import calendar_daypart, calendar_week, date_id, iso_weekday, sunday_weekday
+    from kiosklake.operators.state import hour_calendar
+
+    h = hour_calendar(spark, start, end)
+    d = F.to_date("hourstart")
+    return h.select(
+        date_id("hourstart").alias("dateid"),
+        "hourstart",
+        d.alias("date"),
+        F.hour("hourstart").alias("hour"),
+        sunday_weekday(d).alias("weekday"),
+        calendar_week(d).alias("week"),
+        F.weekofyear(d).alias("isoweek"),
+        iso_weekday(d).alias("isoweekday"),
+        F.month(d).alias("month"),
+        F.quarter(d).alias("quarter"),
+        F.year(d).alias("year"),
+        calendar_daypart(F.hour("hourstart")).alias("daypart"),
+    )
+
+
+def prior_year_calendar(cal: DataFrame, as_of_year: int) -> DataFrame:
+    """This year's hours, each with last year's hour of the same week, weekday and hour.
+
+    Returns the distinct (dateid, prioryeardateid) pairs; hours without a
+    match keep a NULL prior hour.
+    """
+    this = cal.filter(F.col("year") == as_of_year).select("dateid", "week", "weekday", "hour")
+    last = cal.filter(F.col("year") == as_of_year - 1).select(
+        F.col("dateid").alias("prioryeardateid"), F.col("week").alias("_w"), F.col("weekday").alias("_d"), F.col("hour").alias("_h")
+    )
+    cond = (F.col("week") == F.col("_w")) & (F.col("weekday") == F.col("_d")) & (F.col("hour") == F.col("_h"))
+    return this.join(last, cond, "left").select("dateid", "prioryeardateid").distinct()

@@ -105,3 +105,16 @@ def refresh_week(target: DataFrame, fresh: DataFrame, iso_year: int, week: int)
         return fresh.withColumn("fromfresh", F.lit(True))
     in_week = state.iso_week_of(F.col("businessdate"), iso_year, week)
     return state.replace_slice(target, fresh, in_week)
+
+
+def replace_scope(target: DataFrame, fresh: DataFrame, links: DataFrame, scope_id: str, loc_col: str = "locationid") -> DataFrame:
+    """Replace the rows of one scope (a location or an organisation's locations).
+
+    Rows of other scopes are kept; the scope's rows come from ``fresh``
+    (``fromfresh`` true).  The scope's locations are a small broadcast list.
+    """
+    ids = target.sparkSession.createDataFrame([(scope_id,)], "scopeid string")
+    locs = F.broadcast(scope_locations(links, ids).select(F.col("locationid").alias("_scope_loc")).distinct())
+    kept = target.join(locs, F.col(loc_col) == F.col("_scope_loc"), "left_anti").withColumn("fromfresh", F.lit(False))
+    new = fresh.join(locs, F.col(loc_col) == F.col("_scope_loc"), "left_semi").withColumn("fromfresh", F.lit(True))
+    return kept.unionByName(new)

@@ -237,6 +237,20 @@ def refresh_dimensions(spark: SparkSession, root: str, warehouse: str, as_of: st
     return spark.createDataFrame(counts, "dimension string, rowcount bigint")
 
 
+def rollback_table(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
+    """Write the newest version of a versioned table without rows arrived at or after ``cutoff``.
+
+    The rows are rewritten as a new version (never in place), so the removed
+    rows can be replayed; returns the per-location kept and removed counts.
+    """
+    rows = read_latest(spark, path)
+    if rows is None:
+        raise FileNotFoundError(path)
+    kept, report = state.rollback_since(rows, cutoff)
+    write_version(spark, kept, path)
+    return report
+
+
 # ---------------------------------------------------------------------------
 # Registry-driven hourly run
 # ---------------------------------------------------------------------------

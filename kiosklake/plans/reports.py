@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiosklake.functions.columns import blank_to_null, is_blank, not_true
+from kiosklake.functions.text import upsell_level
 from kiosklake.functions.times import (
     calendar_daypart,
     calendar_week,
@@ -209,12 +210,6 @@ def live_locations(orgs: DataFrame) -> DataFrame:
     ).select(F.col("id").alias("locationid"))
 
 
-def upsell_level(c) -> F.Column:
-    """Upsell level folded to item / order / aiitem / aiorder (else NULL)."""
-    folded = F.regexp_replace(F.lower(c), r"[-_ ]", "")
-    return F.when(folded.isin("item", "order", "aiitem", "aiorder"), folded)
-
-
 def daily_location_report(spark: SparkSession, root: str, day: str = "2025-02-14") -> DataFrame:
     """One business day's money totals and upsell-level counts per live location."""
     t = Tables(spark, root)

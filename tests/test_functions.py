@@ -144,3 +144,30 @@ def test_trigram_similarity(spark):
     assert set(r.ta) == grams("cheese burger")
     ga, gb = grams("cheese burger"), grams("burger")
     assert abs(r.s - len(ga & gb) / len(ga | gb)) < 1e-12
+
+
+def test_array_to_text_title_cases_words(spark):
+    df = one_col(spark, ['["gluten-free bun","EXTRA cheese"]', '["1st choice"]', "[]", "not json", None])
+    got = [r.t for r in df.select(text.array_to_text("s").alias("t")).collect()]
+    assert got == ["Gluten-Free Bun, Extra Cheese", "1st Choice", "", None, None]
+
+
+def test_upsell_labels(spark):
+    df = one_col(spark, ["item", "AI_Item", "ai-order", "Order ", "other", None])
+    got = [(r.l, r.t) for r in df.select(text.upsell_level("s").alias("l"), text.upsell_type("s").alias("t")).collect()]
+    assert got == [("item", "Item"), ("aiitem", "AI-Item"), ("aiorder", "AI-Order"), ("order", "Order"), (None, None), (None, None)]
+
+
+def test_calendar_and_prior_year(spark):
+    from kiosklake.plans.dimensions import calendar, prior_year_calendar
+
+    cal = calendar(spark, "2023-01-01 00:00:00", "2025-01-06 23:00:00")
+    assert cal.count() == (365 + 366 + 6) * 24
+    r = cal.filter(F.col("dateid") == 2024123023).first()
+    assert (r.weekday, r.isoweek, r.quarter, r.daypart) == (1, 1, 4, "Dinner")
+    pairs = prior_year_calendar(cal, 2024)
+    match = pairs.filter(F.col("dateid") == 2024061512).first()
+    assert match.prioryeardateid is not None
+    prior = cal.filter(F.col("dateid") == match.prioryeardateid).first()
+    now = cal.filter(F.col("dateid") == 2024061512).first()
+    assert (prior.week, prior.weekday, prior.hour, prior.year) == (now.week, now.weekday, now.hour, 2023)

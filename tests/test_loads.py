@@ -18,3 +18,13 @@ def test_dimension_refresh_is_idempotent(spark, small, tmp_path):
     assert keys == list(range(1, len(keys) + 1))
     # Nothing changed, so nothing carries the second run's stamp.
     assert kiosk.filter(F.col("updatedat") > F.lit("2025-04-01 12:00:00").cast("timestamp")).count() == 0
+
+
+def test_rollback_writes_a_new_version(spark, tmp_path):
+    path = str(tmp_path / "events")
+    rows = spark.createDataFrame([("e1", "L1", 10), ("e2", "L1", 20), ("e3", "L2", 30)], "id string, location string, _ts long")
+    loads.write_version(spark, rows, path)
+    report = {r.location: (r.kept, r.removed) for r in loads.rollback_table(spark, path, 20).collect()}
+    assert report == {"L1": (1, 1), "L2": (0, 1)}
+    assert sorted(r.id for r in loads.read_latest(spark, path).collect()) == ["e1"]
+    assert spark.read.parquet(f"{path}/v=0").count() == 3

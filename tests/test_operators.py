@@ -150,3 +150,15 @@ def test_ui_names_append_only_with_keys(spark):
     beh = spark.createDataFrame([("Cart", "None"), ("Menu", "Add"), (None, None)], "view string, element string")
     got = sorted(((r.view, r.viewkey, r.elementkey) for r in resolve_ui_keys(beh, dim).collect()), key=str)
     assert got == sorted([("Cart", 3, 4), ("Menu", 1, 2), (None, None, None)], key=str)
+
+
+def test_replace_scope_swaps_only_the_organisation(spark):
+    from kiosklake.plans.incremental import replace_scope
+
+    links = spark.createDataFrame([("org-a", "loc-1", 0), ("org-a", "loc-2", 0), ("org-b", "loc-3", 0), ("org-b", "loc-1", 1)], "organizationid string, locationid string, organizationtype int")
+    target = spark.createDataFrame([("loc-1", 1), ("loc-2", 2), ("loc-3", 3)], "locationid string, n int")
+    fresh = spark.createDataFrame([("loc-1", 10), ("loc-3", 30), ("loc-9", 90)], "locationid string, n int")
+    got = rows(replace_scope(target, fresh, links, "org-a"))
+    assert got == [("loc-1", 10, True), ("loc-3", 3, False)]
+    by_location = rows(replace_scope(target, fresh, links, "loc-3"))
+    assert by_location == [("loc-1", 1, False), ("loc-2", 2, False), ("loc-3", 30, True)]
