@@ -542,8 +542,9 @@ def order_types(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_channel(c) -> Column:
     """Order channel code to label: 0 Kiosk, 1 OnlineOrdering, 2 External."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c == 0, "Kiosk").when(c == 1, "OnlineOrdering").when(c == 2, "External")
+    from kiosklake.functions.codes import CHANNELS, decode
+
+    return decode(c, CHANNELS)
 
 
 def decode_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -171,3 +171,12 @@ def test_calendar_and_prior_year(spark):
     prior = cal.filter(F.col("dateid") == match.prioryeardateid).first()
     now = cal.filter(F.col("dateid") == 2024061512).first()
     assert (prior.week, prior.weekday, prior.hour, prior.year) == (now.week, now.weekday, now.hour, 2023)
+
+
+def test_decode_codes(spark):
+    from kiosklake.functions.codes import CHANNELS, SOURCE_SYSTEMS, decode
+
+    got = [r.l for r in spark.createDataFrame([(0,), (2,), (7,), (None,)], "c int").select(decode("c", CHANNELS).alias("l")).collect()]
+    assert got == ["Kiosk", "External", None, None]
+    src = [r.l for r in one_col(spark, ["gem", "xyz"]).select(decode("s", SOURCE_SYSTEMS).alias("l")).collect()]
+    assert src == ["kiosk events", None]
