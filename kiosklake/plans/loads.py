@@ -261,7 +261,7 @@ def landed_hours(spark: SparkSession, landing: str, entity: str) -> DataFrame:
     paths = bronze._existing(spark, bronze.hour_paths(landing, entity, None))
     if not paths:
         return spark.createDataFrame([], "hour string, files bigint")
-    files = spark.read.format("binaryFile").load(paths).select(F.col("path"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(F.col("path"))
     return files.select(F.regexp_extract("path", bronze.HOUR_PATTERN, 1).alias("hour"), "path").groupBy("hour").agg(
         F.countDistinct("path").alias("files")
     )
