@@ -24,7 +24,7 @@ from kiosklake.functions.times import (
     sunday_weekday,
 )
 from kiosklake.operators.keys import latest_per_key
-from kiosklake.plans.common import latest_organizations, locations, placed_orders, with_local_time
+from kiosklake.plans.common import latest_organizations, locations, owner_org, placed_orders, with_local_time
 from kiosklake.sources.tables import Tables
 
 DEC = "decimal(22,3)"
@@ -267,8 +267,6 @@ def sales_report(spark: SparkSession, root: str, start: str = "2024-12-01", end:
     are reported as 0, as the operational report does.
     """
     t = Tables(spark, root)
-    from kiosklake.plans.common import owner_org
-
     orders = placed_orders(t.order_docs(), exclude_test=True).withColumn("bdate", iso_date("businessDate"))
     orders = orders.filter(F.col("bdate").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     owners = owner_org(t.org_links())
