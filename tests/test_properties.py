@@ -57,3 +57,19 @@ def test_latest_per_key_ignores_row_order(spark):
         random.Random(seed).shuffle(shuffled)
         df = spark.createDataFrame(shuffled, "k string, ts int, v string").repartition(5)
         assert {tuple(r) for r in latest_per_key(df, ["k"], order).collect()} == base
+
+
+def test_approx_sessions_within_five_percent(spark, medium):
+    from kiosklake.functions.columns import is_blank
+    from kiosklake.functions.times import iso_utc
+    from kiosklake.plans.reports import approx_daily_sessions
+    from kiosklake.sources.tables import Tables
+
+    ev = Tables(spark, medium).kiosk_events().filter((F.lower("module") == "kiosk") & ~is_blank("token")).withColumn("t", iso_utc("instant"))
+    exact = {
+        (r.location, r.date): r.n
+        for r in ev.filter(F.col("t").isNotNull()).groupBy("location", F.to_date("t").alias("date")).agg(F.countDistinct("token").alias("n")).collect()
+    }
+    approx = {(r.location, r.date): r.sessions for r in approx_daily_sessions(spark, medium).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
