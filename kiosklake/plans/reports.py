@@ -429,11 +429,16 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
     return per_loc.withColumn("paidrate", F.col("paid") / F.col("sessions"))
 
 
-def approx_daily_sessions(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct kiosk sessions per location and UTC day (HyperLogLog++)."""
+def approx_daily_sessions(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct kiosk sessions per location and UTC day.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): small days stay
+    exact coupon lists, large ones use 2^lg_config_k buckets (about 0.8%
+    standard error at 14), and the sketches combine map-side before the
+    shuffle, so a busy location never gathers its tokens in one task.
+    """
     t = Tables(spark, root)
     ev = t.kiosk_events().filter((F.lower("module") == "kiosk") & ~is_blank("token")).withColumn("eventtime", iso_utc("instant"))
     ev = ev.filter(F.col("eventtime").isNotNull())
-    return ev.groupBy("location", F.to_date("eventtime").alias("date")).agg(
-        F.approx_count_distinct("token", rsd).cast("double").alias("sessions")
-    )
+    daily = ev.groupBy("location", F.to_date("eventtime").alias("date")).agg(F.hll_sketch_agg("token", lg_config_k).alias("sketch"))
+    return daily.select("location", "date", F.hll_sketch_estimate("sketch").cast("double").alias("sessions"))
