@@ -100,7 +100,9 @@ def measure_quality(docs: DataFrame, thresholds: list[tuple[str, float | None, f
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass every rule, columns unchanged."""
-    return measure_quality(docs).filter("kept").select("doc.*")
+    # A filter on plain columns would be moved below the projections, with every measure written out again for each use.
+    judged = measure_quality(docs).select("doc", "kept", F.monotonically_increasing_id().alias("row"))
+    return judged.filter("kept and row >= 0").select("doc.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
