@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from kiosklake.llm.hashes import BYTE_VALUES, mix
 from kiosklake.llm.ship import ship_package
-from kiosklake.llm.similar import in_blocks, whole_groups
+from kiosklake.llm.similar import in_blocks, whole_groups, with_company
 from kiosklake.llm.tokens import long_powers, text_batches
 from kiosklake.session import cut_lineage
 from kiosklake.sources.tables import Tables
@@ -82,24 +82,23 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "text_key", "anchors", "places"])
 
 
+_AROUND = pa.schema({"anchor": pa.int64(), "members": pa.int64(), "node": pa.int64(), "text_key": pa.int64(), "places": pa.list_(pa.int64()), "lead": pa.int64(), "around": pa.binary()}.items())
+
+
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around every shared anchor of a document; equal ones within a document travel once, with all their places."""
     for batch in text_batches(batches, 64):
         rows = []
-        for row in batch.to_pylist():
-            data, seen = row["text"].encode(), {}
-            for found in row["shared"]:
+        for node, key, text, shared in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "shared")), strict=True):
+            data, seen = text.encode(), {}
+            for found in shared:
                 place = found["place"]
                 lead = min(SPAN, place)
-                around = data[place - lead : place + LENGTH]
-                seen.setdefault((found["anchor"], lead, around), []).append(place)
-            rows += [(anchor, row["id"], row["text_key"], places, lead, around) for (anchor, lead, around), places in seen.items()]
+                seen.setdefault((found["anchor"], found["members"], lead, data[place - lead : place + LENGTH]), []).append(place)
+            rows += [(anchor, members, node, key, places, lead, around) for (anchor, members, lead, around), places in seen.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(_AROUND.names, r, strict=True)) for r in rows], _AROUND)
 
 
-_AROUND = pa.schema([("anchor", pa.int64()), ("node", pa.int64()), ("text_key", pa.int64()), ("places", pa.list_(pa.int64())), ("lead", pa.int64()), ("around", pa.binary())])
-
-
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (anchors, _, _, nodes, keys, places, leads, around), _ in whole_groups(text_batches(batches, 2048), 3):
         # Surroundings that one document has several times are repeated by themselves: they count twice.
@@ -140,11 +139,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copied = anchored.select("id", "text_key").join(texts.filter("copies > 1").select("text_key"), "text_key").select("id", "text_key", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("stop"))
     single = anchored.join(texts.select("text_key", "id"), ["text_key", "id"]).dropDuplicates(["text_key", "id"])
     places = single.select("id", "text_key", F.explode(F.arrays_zip("anchors", "places")).alias("x")).select("id", "text_key", F.col("x.anchors").alias("anchor"), F.col("x.places").alias("place"))
-    shared = places.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = places.join(shared, "anchor").groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "place")).alias("shared"))
-    whole = docs.select(*identity, "text")
-    around = whole.join(wanted, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).mapInArrow(_surroundings, "anchor long, node long, text_key long, places array<long>, lead long, around binary")
-    tiles = in_blocks(around, "anchor").select("anchor", "i", "j", "node", "text_key", "places", "lead", "around")
+    wanted = with_company(places, "anchor").groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "place", "members")).alias("shared"))
+    # Both joins read these same columns, so that texts are shuffled once.
+    rows = docs.select(*identity, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+    around = rows.join(wanted, ["id", "text_key"]).mapInArrow(_surroundings, "anchor long, members long, node long, text_key long, places array<long>, lead long, around binary")
+    tiles = in_blocks(around).select("anchor", "i", "j", "node", "text_key", "places", "lead", "around")
     keys = ["anchor", "i", "j"]
     spans = tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_spans, "id long, text_key long, start long, stop long")
     removed = spans.union(copied).groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
@@ -160,7 +159,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    rows = docs.select(*identity, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
     schema = T.StructType([T.StructField("doc", rows.schema["doc"].dataType)]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string").add("text", "string")
     return rows.join(removed, ["id", "text_key"], "left").select("doc", "text", "spans").mapInArrow(cut, schema)
 

@@ -126,19 +126,22 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple
             held = [c[edges[-1] :] for c in held]
 
 
-def in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` others share, with the two blocks (i, j) of every tile they belong to."""
-    shared = rows.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """The blocks (i, j) of every tile that a row belongs to, when its group has ``members`` rows."""
     blocks = F.ceil(F.col("members") / TILE_ROWS).cast("int")
     return (
-        rows.join(shared, key)
-        .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
         .drop("members", "own", "other")
     )
 
 
+def with_company(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are not alone with their ``key``, with the number of ``members`` that have it."""
+    return rows.join(rows.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1"), key)
+
+
 def _linked(tiles: DataFrame, keys: list[str], compare: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
     """Edges (a, b) from every row to the first of its component, found tile by tile."""
 
@@ -178,7 +181,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         sets = [shingle_set(text).tobytes() for text in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], ["root", "node", "hashes"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary()), batch.column(3)], ["root", "node", "hashes", "members"])
 
 
 def _compare_bitmaps(columns: list[np.ndarray]) -> np.ndarray:
@@ -205,13 +208,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     # Sizes of similar sets differ by one band at most; each class stands in its own band and the next.
     band = F.floor(F.log("size") / F.log(F.lit(WHOLE / PART)) + 1e-9).cast("int")
-    routed = in_blocks(classes.select("node", band.alias("band"), F.explode("routes").alias("route")), "route")
+    routed = in_blocks(with_company(classes.select("node", band.alias("band"), F.explode("routes").alias("route")), "route"))
     banded = routed.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     tiles = banded.join(classes.select("node", "size", "bits"), "node").select("route", "band", "i", "j", "node", "size", "bits")
     groups = connected_components(_linked(tiles, ["route", "band", "i", "j"], _compare_bitmaps))
     members = groups.union(groups.select("root", "root")).distinct()
-    texts = docs.join(members, docs["doc_id"] == members["node"]).select("root", "node", "text")
-    sets = in_blocks(texts.mapInArrow(_full_sets, "root long, node long, hashes binary"), "root")
+    texts = docs.join(with_company(members, "root"), docs["doc_id"] == members["node"]).select("root", "node", "text", "members")
+    sets = in_blocks(texts.mapInArrow(_full_sets, "root long, node long, hashes binary, members long"))
     links = connected_components(_linked(sets.select("root", "i", "j", "node", "hashes"), ["root", "i", "j"], _compare_sets))
     found = classes.select("digest", "node").join(links.select("node", "root"), "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(
