@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from kiosklake.llm.hashes import BYTE_VALUES, mix
 from kiosklake.llm.ship import ship_package
-from kiosklake.llm.similar import in_blocks, whole_groups, with_company
+from kiosklake.llm.similar import in_blocks, whole_groups
 from kiosklake.llm.tokens import long_powers, text_batches
 from kiosklake.session import cut_lineage
 from kiosklake.sources.tables import Tables
@@ -78,8 +78,9 @@ def repeated_windows(anchors: np.ndarray, leads: np.ndarray, surroundings: np.nd
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         found = [find_anchors(np.frombuffer((t or "").encode(), np.uint8)) for t in batch.column(2).to_pylist()]
-        columns = [pa.array([x[0].view(np.int64) for x in found], pa.list_(pa.int64())), pa.array([x[1] for x in found], pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "text_key", "anchors", "places"])
+        firsts = [np.isin(np.arange(len(x[0])), np.unique(x[0], return_index=True)[1]) for x in found]
+        columns = [pa.array([x[0].view(np.int64) for x in found], pa.list_(pa.int64())), pa.array([x[1] for x in found], pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.bool_()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "text_key", "anchors", "places", "firsts"])
 
 
 _AROUND = pa.schema({"anchor": pa.int64(), "members": pa.int64(), "node": pa.int64(), "text_key": pa.int64(), "places": pa.list_(pa.int64()), "lead": pa.int64(), "around": pa.binary()}.items())
@@ -91,7 +92,7 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for node, key, text, shared in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "shared")), strict=True):
             data, seen = text.encode(), {}
-            for found in shared:
+            for found in sorted(shared, key=lambda found: found["place"]):
                 place = found["place"]
                 lead = min(SPAN, place)
                 seen.setdefault((found["anchor"], found["members"], lead, data[place - lead : place + LENGTH]), []).append(place)
@@ -106,10 +107,15 @@ def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.repeat(np.arange(len(places)), np.minimum(counts, 2))
         first, last = repeated_windows(anchors.view(np.uint64)[twice], leads[twice], around[twice])
         rows = np.flatnonzero(np.diff(twice, prepend=-1))
-        first, last = np.repeat(first[rows], counts), np.repeat(last[rows], counts)
-        place = np.concatenate(places) - SPAN
-        hit = first >= 0
-        columns = [np.repeat(nodes, counts)[hit], np.repeat(keys, counts)[hit], (place + first)[hit], (place + last + LENGTH)[hit]]
+        row, place = np.repeat(np.arange(len(places)), counts), np.concatenate(places) - SPAN
+        start, stop = place + first[rows][row], place + last[rows][row] + LENGTH
+        hit = first[rows][row] >= 0
+        row, start, stop = row[hit], start[hit], stop[hit]
+        # Places come in order and their spans are equally long: unite those that touch.
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (row[1:] != row[:-1]) | (start[1:] > stop[:-1])
+        opened, closed = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        columns = [nodes[row[opened]], keys[row[opened]], start[opened], stop[closed]]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "stop"])
 
 
@@ -134,12 +140,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     identity = [F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("text_key")]
-    anchored = cut_lineage(docs.select(*identity, "text").filter(F.octet_length("text") >= LENGTH).mapInArrow(_anchors, "id long, text_key long, anchors array<long>, places array<long>"))
+    anchored = cut_lineage(docs.select(*identity, "text").filter(F.octet_length("text") >= LENGTH).mapInArrow(_anchors, "id long, text_key long, anchors array<long>, places array<long>, firsts array<boolean>"))
     texts = anchored.groupBy("text_key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     copied = anchored.select("id", "text_key").join(texts.filter("copies > 1").select("text_key"), "text_key").select("id", "text_key", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("stop"))
     single = anchored.join(texts.select("text_key", "id"), ["text_key", "id"]).dropDuplicates(["text_key", "id"])
-    places = single.select("id", "text_key", F.explode(F.arrays_zip("anchors", "places")).alias("x")).select("id", "text_key", F.col("x.anchors").alias("anchor"), F.col("x.places").alias("place"))
-    wanted = with_company(places, "anchor").groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "place", "members")).alias("shared"))
+    places = single.select("id", "text_key", F.inline(F.arrays_zip("anchors", "places", "firsts")).alias("anchor", "place", "first"))
+    # A group's members are documents: equal surroundings within one travel together.
+    shared = places.groupBy("anchor").agg(F.count("*").alias("found"), F.count_if("first").alias("members")).filter("found > 1").drop("found")
+    wanted = places.join(shared, "anchor").groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "place", "members")).alias("shared"))
     # Both joins read these same columns, so that texts are shuffled once.
     rows = docs.select(*identity, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
     around = rows.join(wanted, ["id", "text_key"]).mapInArrow(_surroundings, "anchor long, members long, node long, text_key long, places array<long>, lead long, around binary")
