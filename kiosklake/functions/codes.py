@@ -12,9 +12,6 @@ from kiosklake.functions.columns import col_of
 # Order channel codes.
 CHANNELS = {0: "Kiosk", 1: "OnlineOrdering", 2: "External"}
 
-# Source-system codes: orders, kiosk events, device health, organisations, transactions.
-SOURCE_SYSTEMS = {"nge": "orders", "gem": "kiosk events", "gsh": "device health", "gou": "organisations", "gxs": "transactions"}
-
 # Organisation status and kiosk mode codes that mean live.
 ORGANIZATION_STATUS = {2: "Live"}
 KIOSK_MODES = {1: "Live"}

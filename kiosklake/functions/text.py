@@ -115,6 +115,6 @@ def upsell_level(c) -> Column:
 
 
 def upsell_type(c) -> Column:
-    """Display label of an upsell level: Item, Order, AI-Item or AI-Order."""
-    lvl = upsell_level(c)
+    """Display label of an upsell level: Item, Order, AI-Item or AI-Order (also for a plain ``ai``)."""
+    lvl = F.when(F.lower(F.trim(col_of(c))) == "ai", "aiorder").otherwise(upsell_level(c))
     return F.when(lvl == "item", "Item").when(lvl == "order", "Order").when(lvl == "aiitem", "AI-Item").when(lvl == "aiorder", "AI-Order")

@@ -17,7 +17,7 @@ from kiosklake.functions.times import iso_utc
 
 def n_or_zero(c) -> F.Column:
     """Array length with a NULL array counting as 0."""
-    return F.coalesce(F.size(c), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(c), F.lit(0)).cast("int")
 
 
 def order_headers(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

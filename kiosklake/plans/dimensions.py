@@ -38,7 +38,7 @@ DIMENSION_SPECS = [
 def refresh_dimension(stage: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per non-null natural key: the newest staged row (NULLs last)."""
     rows = stage.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)) if len(keys) > 1 else stage.filter(F.col(keys[0]).isNotNull())
-    tie = [F.col(c).asc_nulls_last() for c in stage.columns if c not in keys and c != order][:3]
+    tie = [F.col(c).asc_nulls_last() for c in stage.columns if c not in keys and c != order]
     return latest_per_key(rows, keys, [F.col(order).desc_nulls_last(), *tie])
 
 

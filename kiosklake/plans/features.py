@@ -42,10 +42,11 @@ def refresh_from_date(target: DataFrame, fresh: DataFrame, date_col: str) -> Dat
     """Restate a feature table from its last loaded date; empty target = full load."""
     if target.isEmpty():
         return fresh
-    last = target.agg(F.max(date_col).alias("_last"))
-    keep = target.join(F.broadcast(last), F.col(date_col) < F.col("_last")).drop("_last")
-    new = fresh.join(F.broadcast(last), F.col(date_col) >= F.col("_last")).drop("_last")
-    return keep.unionByName(new)
+    last = target.agg(F.max(date_col)).first()[0]
+    if last is None:
+        return fresh
+    # A literal date prunes partitions.  Rows without a date belong to no period and come from the fresh side.
+    return target.filter(F.col(date_col) < F.lit(last)).unionByName(fresh.filter((F.col(date_col) >= F.lit(last)) | F.col(date_col).isNull()))
 
 
 def ml_transactions_from(docs: DataFrame, orgs: DataFrame, days: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ ORDER_FACT_KEYS = {
     "transaction_header": ["locationid", "transactionheaderid"],
     "transaction_payment": ["transactionid"],
     "transaction_item_modifier": ["transactionheaderid", "orderitemid", "modifiergroupid", "modifierid"],
-    "transaction_refund": ["locationid", "orderid"],
+    "transaction_refund": ["refundid"],
     "transaction_item": ["transactionheaderid", "orderitemid"],
 }
 
@@ -71,14 +71,19 @@ def order_facts_of(docs: DataFrame) -> dict[str, DataFrame]:
         "transaction_header": order_facts.header_fact(docs),
         "transaction_payment": order_facts.payments_fact(docs),
         "transaction_item_modifier": order_facts.item_modifier_fact(docs),
-        "transaction_refund": order_facts.refund_status(docs),
+        "transaction_refund": order_facts.refund_lines(docs),
         "transaction_item": items,
     }
 
 
 def load_order_hours(spark: SparkSession, landing: str, warehouse: str, hours: Iterable[str], source: str = "nge") -> dict[str, int]:
     """Load landed order hours into the order facts, then advance the watermark."""
-    docs = bronze.read_bronze_orders(spark, landing, hours).persist()
+    return store_order_facts(spark, bronze.read_bronze_orders(spark, landing, hours), warehouse, source)
+
+
+def store_order_facts(spark: SparkSession, docs: DataFrame, warehouse: str, source: str = "nge") -> dict[str, int]:
+    """Append what the order documents add to the stored order facts, then advance the watermark."""
+    docs = docs.persist()
     wh = warehouse.rstrip("/")
     written = {}
     for table, df in order_facts_of(docs).items():
@@ -90,6 +95,16 @@ def load_order_hours(spark: SparkSession, landing: str, warehouse: str, hours: I
     return written
 
 
+def stored_refund_status(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Refund totals and status per order, from all refunds and payments stored so far.
+
+    Refunds are stored one by one, whether or not their payment has been loaded, so the result does not depend on how
+    documents were split into loads.
+    """
+    wh = warehouse.rstrip("/")
+    return order_facts.refund_totals(spark.read.parquet(f"{wh}/transaction_refund"), spark.read.parquet(f"{wh}/transaction_payment"))
+
+
 def advance(spark: SparkSession, warehouse: str, table: str, source: str, mark: int) -> None:
     """Store the new watermark of (table, source) as a new version of the state."""
     path = f"{warehouse}/_state/watermarks"
@@ -99,12 +114,15 @@ def advance(spark: SparkSession, warehouse: str, table: str, source: str, mark:
     write_version(spark, state.advance_watermark(marks, table, source, F.lit(mark).cast("long")).coalesce(1), path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
+    """Version numbers under ``path``, ascending; ``finished`` leaves out those whose write was interrupted."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p) if st.getPath().getName().startswith("v="))
+    folders = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("v=")]
+    success = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(int(f.getName()[2:]) for f in folders if not finished or fs.exists(success(f, "_SUCCESS")))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
@@ -119,7 +137,7 @@ def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     Earlier versions stay untouched, so a reader of the old version is never
     disturbed and a failed write leaves the previous version current.
     """
-    v = _versions(spark, path)
+    v = _versions(spark, path, finished=False)
     target = f"{path}/v={(v[-1] + 1) if v else 0}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -254,9 +272,9 @@ def rollback_table(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def landed_hours(spark: SparkSession, landing: str, entity: str) -> DataFrame:
-    """Distinct files per landed hour of an entity (a listing, no file contents)."""
-    paths = bronze._existing(spark, bronze.hour_paths(landing, entity, None))
+def landed_hours(spark: SparkSession, landing: str, entity: str, hours: Iterable[str] | None = None) -> DataFrame:
+    """Distinct files per landed hour of an entity, of all hours or the given ones (a listing, no file contents)."""
+    paths = bronze._existing(spark, bronze.hour_paths(landing, entity, hours))
     if not paths:
         return spark.createDataFrame([], "hour string, files bigint")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(F.col("path"))
@@ -303,11 +321,13 @@ def hourly_bronze_run(
             hours = [r["partition_path"].split("/raw/")[1].rstrip("/") for r in rows.select("partition_path").collect()]
             if not hours:
                 continue
+            # Listed before the load: an hour never counts as complete with files that came too late for it.
+            listing = landed_hours(spark, landing, entity, hours).persist()
+            listing.count()
             if entity == "orders":
                 load_order_hours(spark, landing, wh, hours)
             else:
                 load_event_hours(spark, landing, wh, hours, links, kiosks)
-            listing = landed_hours(spark, landing, entity)
             done = rows.withColumn("hour", F.regexp_extract("partition_path", bronze.HOUR_PATTERN, 1)).join(listing, "hour", "left")
             done = done.select(
                 "entity", "dateid", F.when(F.coalesce("files", F.lit(0)) > 0, "completed").otherwise("not found").alias("status"), F.coalesce("files", F.lit(0)).cast("long").alias("files")

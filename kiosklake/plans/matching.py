@@ -136,10 +136,11 @@ def match_modifiers_to_items_from(
     tier (≥ 90 high, ≥ 75 medium, else review), the direction (which name
     contains the other), a size flag and the price difference.
     """
-    mods = modifiers.filter(F.col("isactive") & ~F.coalesce(F.col("modifiergroupname").rlike(EXCLUDED_GROUP_PATTERN), F.lit(False)))
-    mods = mods.groupBy("catalogid", "modifierid").agg(
-        F.max_by("modifiername", "mapping_modified_on").alias("modifiername"), F.max_by("price", "mapping_modified_on").alias("modifierprice")
-    )
+    # The newest row decides whether a modifier is active; name and price come from that same row.
+    newest = F.struct("mapping_modified_on", "isactive", "modifiername", "price")
+    mods = modifiers.filter(~F.coalesce(F.col("modifiergroupname").rlike(EXCLUDED_GROUP_PATTERN), F.lit(False)))
+    mods = mods.groupBy("catalogid", "modifierid").agg(F.max(newest).alias("n")).filter("n.isactive")
+    mods = mods.select("catalogid", "modifierid", "n.modifiername", F.col("n.price").alias("modifierprice"))
     mods = name_keys(mods, "modifiername").filter(F.col("norm").isNotNull() & (F.col("norm") != "") & ~F.col("norm").startswith("no "))
     mods = mods.withColumn("grams", word_trigrams("norm")).withColumnRenamed("modifierid", "mid").filter(F.size("grams") > 0)
     items = menu.groupBy("catalogid", "menuitemid").agg(

@@ -212,7 +212,7 @@ def transaction_items(spark: SparkSession, root: str) -> DataFrame:
     timing = session_milestones(
         t.kiosk_events().filter(F.lower("module") == "kiosk"),
         [("firstselect", "item", "selected", "min"), ("firstcart", "insight", "itemaddedtocart", "min")],
-    ).withColumn("selecttocart", seconds_between("firstselect", "firstcart"))
+    ).withColumn("selecttocart", F.abs(seconds_between("firstselect", "firstcart")))
     lines = lines.join(timing.select("ordersessionid", "selecttocart"), "ordersessionid", "left")
     return lines.withColumn("asis", ~F.col("customize") & ~F.col("upgrade")).drop("ordersessionid")
 
@@ -247,18 +247,37 @@ def paid_transaction_ids(docs: DataFrame) -> DataFrame:
     )
 
 
-def refund_status(docs: DataFrame) -> DataFrame:
+def refund_lines(docs: DataFrame) -> DataFrame:
+    """The newest version of every refund, one row per refund document."""
     refunds = latest_per_key(docs.filter(F.col("type").isin(*REFUND_TYPES)), ["id"], [F.col("_ts").desc()])
-    kept = refunds.join(paid_transaction_ids(docs), F.col("originalTransactionId") == F.col("transactionid"), "left_semi")
-    agg = kept.groupBy(F.col("locationId").alias("locationid"), F.col("orderId").alias("orderid")).agg(
+    return refunds.select(
+        F.col("id").alias("refundid"),
+        F.col("locationId").alias("locationid"),
+        F.col("orderId").alias("orderid"),
+        F.col("originalTransactionId").alias("originaltransactionid"),
+        F.col("refundType").alias("refundtype"),
+        F.col("refundedAmount").alias("refundedamount"),
+        F.col("_ts").alias("arrived"),
+    )
+
+
+def refund_totals(refunds: DataFrame, payments: DataFrame) -> DataFrame:
+    """Refunds whose payment is known, summed per order with the order's refund status."""
+    kept = refunds.join(payments.select("transactionid"), F.col("originaltransactionid") == F.col("transactionid"), "left_semi")
+    agg = kept.groupBy("locationid", "orderid").agg(
         F.count(F.lit(1)).alias("refunds"),
-        F.sum("refundedAmount").cast("decimal(22,3)").alias("refundedtotal"),
-        F.max_by("refundType", F.struct("_ts", "id")).alias("_last"),
+        F.sum("refundedamount").cast("decimal(22,3)").alias("refundedtotal"),
+        F.max_by("refundtype", F.struct("arrived", "refundid")).alias("_last"),
     )
     status = F.when(F.lower("_last") == "fullrefund", "Fully refunded").otherwise("Partially refunded")
     return agg.select("locationid", "orderid", "refunds", "refundedtotal", status.alias("refundstatus"))
 
 
+def refund_status(docs: DataFrame) -> DataFrame:
+    """Refund totals and status per order, within one set of documents."""
+    return refund_totals(refund_lines(docs), paid_transaction_ids(docs))
+
+
 def apply_refunds(spark: SparkSession, root: str) -> DataFrame:
     """Refunds with a matching payment, summarised per order with its status."""
     return refund_status(Tables(spark, root).order_docs())

@@ -174,9 +174,13 @@ def test_calendar_and_prior_year(spark):
 
 
 def test_decode_codes(spark):
-    from kiosklake.functions.codes import CHANNELS, SOURCE_SYSTEMS, decode
+    from kiosklake.functions.codes import CHANNELS, decode
 
     got = [r.l for r in spark.createDataFrame([(0,), (2,), (7,), (None,)], "c int").select(decode("c", CHANNELS).alias("l")).collect()]
     assert got == ["Kiosk", "External", None, None]
-    src = [r.l for r in one_col(spark, ["gem", "xyz"]).select(decode("s", SOURCE_SYSTEMS).alias("l")).collect()]
-    assert src == ["kiosk events", None]
+
+
+def test_plain_ai_is_an_ai_order(spark):
+    from kiosklake.functions.text import upsell_type
+
+    assert [r.l for r in one_col(spark, ["ai", "AI-Item", "x", None]).select(upsell_type("s").alias("l")).collect()] == ["AI-Order", "AI-Item", None, None]

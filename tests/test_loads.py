@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kiosklake.plans import loads
+from kiosklake.operators import state
+from kiosklake.plans import features, loads, order_facts
 
 
 def test_dimension_refresh_is_idempotent(spark, small, tmp_path):
@@ -28,3 +29,33 @@ def test_rollback_writes_a_new_version(spark, tmp_path):
     assert report == {"L1": (1, 1), "L2": (0, 1)}
     assert sorted(r.id for r in loads.read_latest(spark, path).collect()) == ["e1"]
     assert spark.read.parquet(f"{path}/v=0").count() == 3
+
+
+def test_refunds_loaded_apart_from_their_payments_count(spark, small, tmp_path):
+    docs = spark.read.parquet(f"{small}/order_docs.parquet")
+    warehouse = str(tmp_path / "warehouse")
+    refund = docs["type"] != "order-placed"
+    for batch in (docs.filter(refund & (docs["_ts"] % 2 == 0)), docs.filter(~refund), docs.filter(refund & (docs["_ts"] % 2 == 1)), docs):
+        loads.store_order_facts(spark, batch, warehouse)
+    found = {(r.locationid, r.orderid): r.refunds for r in loads.stored_refund_status(spark, warehouse).collect()}
+    assert found and found == {(r.locationid, r.orderid): r.refunds for r in order_facts.refund_status(docs).collect()}
+
+
+def test_an_interrupted_version_is_skipped_and_its_number_not_reused(spark, tmp_path):
+    path = str(tmp_path / "state")
+    loads.write_version(spark, spark.range(1), path)
+    (tmp_path / "state" / "v=1").mkdir()
+    assert loads.read_latest(spark, path).count() == 1
+    loads.write_version(spark, spark.range(5), path)
+    assert loads.read_latest(spark, path).count() == 5 and (tmp_path / "state" / "v=2").exists()
+
+
+def test_hours_left_started_by_a_stopped_run_are_picked_again(spark):
+    registry = spark.createDataFrame([("orders", 1, "completed"), ("orders", 2, "started"), ("orders", 3, "pending")], "entity string, dateid int, status string")
+    assert sorted(r.dateid for r in state.pending_partitions(registry, 9, 5).collect()) == [2, 3]
+
+
+def test_restating_keeps_rows_without_a_date(spark):
+    old = spark.sql("select * from values (1, date'2025-01-01'), (2, date'2025-01-02'), (3, null) t(id, day)")
+    fresh = spark.sql("select * from values (1, date'2025-01-01'), (4, date'2025-01-02'), (3, null), (5, date'2025-01-03') t(id, day)")
+    assert sorted(r.id for r in features.refresh_from_date(old, fresh, "day").collect()) == [1, 3, 4, 5]
