@@ -4,9 +4,9 @@ A string of ``LENGTH`` bytes counts as repeated if it starts at any other place
 
 1. Every document picks anchors: of all ``GRAM``-byte strings in each ``LENGTH``-byte window, the one with the smallest hash.
    Equal windows pick the same anchor at the same place, so every repeated window holds an anchor that is shared.
-2. Only shared anchors send their surroundings to a common task.  There, hashes of all windows around the anchor show
-   which of them are equal.  Very common anchors are split into blocks that meet two by two.
-3. The windows found are united per document.  Documents with equal texts send one copy only and are repeated entirely.
+2. Only shared anchors send their surroundings to a common task.  There, a run-length index finds what is repeated among
+   them.  Very common anchors are split into blocks that meet two by two.
+3. The runs found are united per document.  Documents with equal texts send one copy only and are repeated entirely.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiosklake.llm.hashes import BYTE_VALUES, mix
+from kiosklake.llm.runs import repeated_runs
 from kiosklake.llm.ship import ship_package
 from kiosklake.llm.similar import in_blocks, whole_groups
 from kiosklake.llm.tokens import long_powers, text_batches
@@ -54,27 +54,6 @@ def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
-def repeated_windows(anchors: np.ndarray, leads: np.ndarray, surroundings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last repeated window of each row, as offsets from ``SPAN`` bytes before its anchor; -1 if it has none.
-
-    Row by row, ``surroundings`` holds the bytes from ``leads`` bytes before the anchor to ``SPAN`` bytes behind its gram.
-    """
-    sizes = np.fromiter(map(len, surroundings), np.int64, len(surroundings))
-    columns = np.repeat(SPAN - leads, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    values = np.zeros((len(sizes), LENGTH + SPAN), np.uint64)
-    values[np.repeat(np.arange(len(sizes)), sizes), columns] = BYTE_VALUES[np.frombuffer(b"".join(surroundings), np.uint8)]
-    values = mix(values + np.arange(1, LENGTH + SPAN + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
-    sums = np.concatenate([np.zeros((len(sizes), 1), np.uint64), np.cumsum(values, axis=1, dtype=np.uint64)], axis=1)
-    starts = np.arange(SPAN + 1)
-    whole = (starts >= (SPAN - leads)[:, None]) & (starts + LENGTH <= (SPAN - leads + sizes)[:, None])
-    keys = mix(sums[:, LENGTH:] - sums[:, : SPAN + 1] + starts.astype(np.uint64)) ^ mix(anchors)[:, None]
-    order, _ = pd.factorize(keys[whole])
-    repeated = np.zeros(whole.shape, bool)
-    repeated[whole] = np.bincount(order)[order] > 1
-    some = repeated.any(axis=1)
-    return np.where(some, repeated.argmax(axis=1), -1), np.where(some, SPAN - repeated[:, ::-1].argmax(axis=1), -1)
-
-
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         found = [find_anchors(np.frombuffer((t or "").encode(), np.uint8)) for t in batch.column(2).to_pylist()]
@@ -83,39 +62,61 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["id", "text_key", "anchors", "places", "firsts"])
 
 
-_AROUND = pa.schema({"anchor": pa.int64(), "members": pa.int64(), "node": pa.int64(), "text_key": pa.int64(), "places": pa.list_(pa.int64()), "lead": pa.int64(), "around": pa.binary()}.items())
+_AROUND = pa.schema({"anchor": pa.int64(), "members": pa.int64(), "node": pa.int64(), "text_key": pa.int64(), "places": pa.list_(pa.int64()), "around": pa.binary()}.items())
+
+
+def surroundings(data: bytes, places: list[int]) -> dict[bytes, list[int]]:
+    """The bytes that windows with an anchor at one of the ascending ``places`` cover, and where each such stretch starts.
+
+    Stretches that overlap are one, so no byte is sent twice for an anchor; equal stretches travel once, with all their starts.
+    """
+    runs: list[tuple[int, int]] = []
+    for place in places:
+        start, stop = max(0, place - SPAN), place + LENGTH
+        if runs and start <= runs[-1][1]:
+            start = runs.pop()[0]
+        runs.append((start, stop))
+    found: dict[bytes, list[int]] = {}
+    for start, stop in runs:
+        found.setdefault(data[start:stop], []).append(start)
+    return found
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around every shared anchor of a document; equal ones within a document travel once, with all their places."""
     for batch in text_batches(batches, 64):
         rows = []
         for node, key, text, shared in zip(*(batch.column(c).to_pylist() for c in ("id", "text_key", "text", "shared")), strict=True):
-            data, seen = text.encode(), {}
+            data, anchors = text.encode(), {}
             for found in sorted(shared, key=lambda found: found["place"]):
-                place = found["place"]
-                lead = min(SPAN, place)
-                seen.setdefault((found["anchor"], found["members"], lead, data[place - lead : place + LENGTH]), []).append(place)
-            rows += [(anchor, members, node, key, places, lead, around) for (anchor, members, lead, around), places in seen.items()]
+                anchors.setdefault((found["anchor"], found["members"]), []).append(found["place"])
+            rows += [(*anchor, node, key, starts, around) for anchor, places in anchors.items() for around, starts in surroundings(data, places).items()]
         yield pa.RecordBatch.from_pylist([dict(zip(_AROUND.names, r, strict=True)) for r in rows], _AROUND)
 
 
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (anchors, _, _, nodes, keys, places, leads, around), _ in whole_groups(text_batches(batches, 2048), 3):
-        # Surroundings that one document has several times are repeated by themselves: they count twice.
+    for (_, _, _, nodes, keys, places, around), edges in whole_groups(text_batches(batches, 2048), 3):
+        groups = np.repeat(np.arange(len(edges)), np.diff([*edges, len(nodes)]))
         counts = np.fromiter(map(len, places), np.int64, len(places))
-        twice = np.repeat(np.arange(len(places)), np.minimum(counts, 2))
-        first, last = repeated_windows(anchors.view(np.uint64)[twice], leads[twice], around[twice])
-        rows = np.flatnonzero(np.diff(twice, prepend=-1))
-        row, place = np.repeat(np.arange(len(places)), counts), np.concatenate(places) - SPAN
-        start, stop = place + first[rows][row], place + last[rows][row] + LENGTH
-        hit = first[rows][row] >= 0
-        row, start, stop = row[hit], start[hit], stop[hit]
-        # Places come in order and their spans are equally long: unite those that touch.
-        new = np.ones(len(row) + 1, bool)
-        new[1:-1] = (row[1:] != row[:-1]) | (start[1:] > stop[:-1])
-        opened, closed = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-        columns = [nodes[row[opened]], keys[row[opened]], start[opened], stop[closed]]
+        # Equal stretches of a group stand in the index once; being there twice, they are repeated from end to end.
+        numbers: dict[tuple[int, bytes], int] = {}
+        text = np.fromiter((numbers.setdefault(key, len(numbers)) for key in zip(groups.tolist(), around, strict=True)), np.int64, len(around))
+        texts, group = [t for _, t in numbers], np.fromiter((g for g, _ in numbers), np.int64, len(numbers))
+        twice = np.bincount(text, counts) > 1
+        whole, several = np.flatnonzero(twice), np.flatnonzero(~twice | (np.bincount(group)[group] > 1))
+        run, start, stop = whole, np.zeros(len(whole), np.int64), np.fromiter((len(texts[i]) for i in whole), np.int64, len(whole))
+        if len(several):
+            found, first, last = repeated_runs([texts[i] for i in several], group[several], LENGTH)
+            single = ~twice[several[found]]
+            run, start, stop = (np.concatenate(x) for x in ((run, several[found][single]), (start, first[single]), (stop, last[single])))
+        # Every place of a text has all runs of that text.
+        order = np.argsort(run, kind="stable")
+        runs = np.bincount(run, minlength=len(texts))
+        row, place = np.repeat(np.arange(len(places)), counts), np.concatenate(places)
+        times = runs[text[row]]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        hit = order[np.repeat((np.cumsum(runs) - runs)[text[row]], times) + nth]
+        row, place = np.repeat(row, times), np.repeat(place, times)
+        columns = [nodes[row], keys[row], place + start[hit], place + stop[hit]]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "text_key", "start", "stop"])
 
 
@@ -150,8 +151,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = places.join(shared, "anchor").groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "place", "members")).alias("shared"))
     # Both joins read these same columns, so that texts are shuffled once.
     rows = docs.select(*identity, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
-    around = rows.join(wanted, ["id", "text_key"]).mapInArrow(_surroundings, "anchor long, members long, node long, text_key long, places array<long>, lead long, around binary")
-    tiles = in_blocks(around).select("anchor", "i", "j", "node", "text_key", "places", "lead", "around")
+    around = rows.join(wanted, ["id", "text_key"]).mapInArrow(_surroundings, "anchor long, members long, node long, text_key long, places array<long>, around binary")
+    tiles = in_blocks(around).select("anchor", "i", "j", "node", "text_key", "places", "around")
     keys = ["anchor", "i", "j"]
     spans = tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_spans, "id long, text_key long, start long, stop long")
     removed = spans.union(copied).groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
