@@ -504,7 +504,7 @@ def append_ui_names(stored: DataFrame, discovered: DataFrame) -> DataFrame:
 
 def resolve_ui_keys(behaviour: DataFrame, names: DataFrame) -> DataFrame:
     """Behaviour rows with the surrogate keys of their view and view/element names."""
-    views = F.broadcast(names.filter(F.col("kind") == "view").select(F.col("name").alias("_v"), F.col("uikey").alias("viewkey")))
-    elements = F.broadcast(names.filter(F.col("kind") == "element").select(F.col("name").alias("_e"), F.col("uikey").alias("elementkey")))
+    views = names.filter(F.col("kind") == "view").select(F.col("name").alias("_v"), F.col("uikey").alias("viewkey"))
+    elements = names.filter(F.col("kind") == "element").select(F.col("name").alias("_e"), F.col("uikey").alias("elementkey"))
     b = behaviour.join(views, F.col("view") == F.col("_v"), "left").drop("_v")
     return b.join(elements, F.concat_ws("/", "view", "element") == F.col("_e"), "left").drop("_e")

@@ -151,16 +151,8 @@ def transaction_header(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def transaction_items(spark: SparkSession, root: str) -> DataFrame:
-    """Items, combos (cents / 100) and combo components in one line fact.
-
-    Flags per line: ``customize`` when a non-default option was chosen,
-    ``upgrade`` when the line came from an upsell, ``asis`` otherwise.
-    ``selecttocart`` is the seconds from the session's first item selection
-    to its first add-to-cart, shared by all lines of the order.
-    """
-    t = Tables(spark, root)
-    h = placed_orders(t.order_docs())
+def order_lines(h: DataFrame) -> DataFrame:
+    """Items, combos (cents / 100) and combo components of header rows, one row per line."""
     keep = [F.col("locationId").alias("locationid"), F.col("id").alias("transactionheaderid"), F.col("kioskSessionId").alias("ordersessionid")]
     items = h.select(*keep, F.explode("items").alias("i")).select(
         "locationid",
@@ -208,7 +200,19 @@ def transaction_items(spark: SparkSession, root: str) -> DataFrame:
         F.exists(F.coalesce("s.item.options", F.array()), lambda o: ~F.coalesce(o["isDefault"], F.lit(False))).alias("customize"),
         F.lit(False).alias("upgrade"),
     )
-    lines = items.unionByName(combo_lines).unionByName(components)
+    return items.unionByName(combo_lines).unionByName(components)
+
+
+def transaction_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items, combos and combo components in one line fact.
+
+    Flags per line: ``customize`` when a non-default option was chosen,
+    ``upgrade`` when the line came from an upsell, ``asis`` otherwise.
+    ``selecttocart`` is the seconds from the session's first item selection
+    to its first add-to-cart, shared by all lines of the order.
+    """
+    t = Tables(spark, root)
+    lines = order_lines(placed_orders(t.order_docs()))
     timing = session_milestones(
         t.kiosk_events().filter(F.lower("module") == "kiosk"),
         [("firstselect", "item", "selected", "min"), ("firstcart", "insight", "itemaddedtocart", "min")],
@@ -379,7 +383,7 @@ def offer_analysis_from(docs: DataFrame, menu: DataFrame) -> DataFrame:
     members = menu.select(F.col("locationid").alias("_loc"), F.col("categoryid").alias("_cat"), F.col("menuitemid").alias("_item")).distinct()
     selected = cat_offers.select("transactionheaderid", "promptid", "locationId", "offeredid", F.explode("sel").alias("s"))
     cat_rows = selected.join(
-        F.broadcast(members),
+        members,
         (F.col("locationId") == F.col("_loc")) & (F.col("offeredid") == F.col("_cat")) & (F.col("s.itemId") == F.col("_item")),
         "inner",
     ).select("transactionheaderid", "promptid", "offeredid", F.lit("category").alias("offertype"), F.col("s.itemId").alias("selecteditemid"), selected_quantity(F.col("s.quantity")).alias("quantity"))
@@ -515,7 +519,7 @@ def order_options(h: DataFrame) -> DataFrame:
 
 def labelled_options(h: DataFrame, mods: DataFrame) -> DataFrame:
     rules = modifier_rules(mods)
-    x = order_options(h).join(F.broadcast(rules), (F.col("modifiergroupid") == F.col("_g")) & (F.col("modifierid") == F.col("_m")), "left")
+    x = order_options(h).join(rules, (F.col("modifiergroupid") == F.col("_g")) & (F.col("modifierid") == F.col("_m")), "left")
     seltype, action = label_selection()
     return x.withColumn("selectiontype", seltype).withColumn("action", action)
 
