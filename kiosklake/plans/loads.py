@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kiosklake.operators import flatten, state
 from kiosklake.operators.keys import insert_missing, latest_per_key
 from kiosklake.plans import event_facts, features, order_facts
-from kiosklake.plans.common import PLACED, REFUND_TYPES
+from kiosklake.plans.common import PLACED, REFUND_TYPES, placed_orders
 from kiosklake.sources import bronze
 
 
@@ -56,23 +56,23 @@ ORDER_FACT_KEYS = {
     "transaction_payment": ["transactionid"],
     "transaction_item_modifier": ["transactionheaderid", "orderitemid", "modifiergroupid", "modifierid"],
     "transaction_refund": ["refundid"],
-    "transaction_item": ["transactionheaderid", "orderitemid"],
+    "transaction_item": ["locationid", "transactionheaderid", "itemtype", "itemid"],
+    "recommendation_version": ["locationid", "transactionheaderid", "recommendationid", "arrived"],
 }
 
 
 def order_facts_of(docs: DataFrame) -> dict[str, DataFrame]:
     """All order facts of a set of order documents."""
-    placed = docs.filter(F.col("type") == PLACED)
-    items = flatten.order_items(placed).select(
-        F.col("id").alias("transactionheaderid"), F.col("locationId").alias("locationid"), "orderitemid", "menuitemid", "name", "quantity", "totalprice", "_ts"
-    )
-    items = latest_per_key(items, ["transactionheaderid", "orderitemid"], [F.col("_ts").desc(), F.col("menuitemid").asc_nulls_last()]).drop("_ts")
+    # Lines come from the newest version of each document: items, combos and their components.
+    lines = order_facts.order_lines(placed_orders(docs)).drop("ordersessionid")
+    items = latest_per_key(lines, ORDER_FACT_KEYS["transaction_item"], [F.col("dimmenuitemid").asc_nulls_last(), F.col("comboid").asc_nulls_last(), F.col("itemquantity").desc_nulls_last()])
     return {
         "transaction_header": order_facts.header_fact(docs),
         "transaction_payment": order_facts.payments_fact(docs),
         "transaction_item_modifier": order_facts.item_modifier_fact(docs),
         "transaction_refund": order_facts.refund_lines(docs),
         "transaction_item": items,
+        "recommendation_version": order_facts.prompt_versions(docs),
     }
 
 
@@ -105,6 +105,11 @@ def stored_refund_status(spark: SparkSession, warehouse: str) -> DataFrame:
     return order_facts.refund_totals(spark.read.parquet(f"{wh}/transaction_refund"), spark.read.parquet(f"{wh}/transaction_payment"))
 
 
+def stored_recommendations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The recommendation fact from all prompt versions stored so far; converted ones never change again."""
+    return order_facts.settled_recommendations(spark.read.parquet(f"{warehouse.rstrip('/')}/recommendation_version"))
+
+
 def advance(spark: SparkSession, warehouse: str, table: str, source: str, mark: int) -> None:
     """Store the new watermark of (table, source) as a new version of the state."""
     path = f"{warehouse}/_state/watermarks"

@@ -359,6 +359,43 @@ def recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommendations_fact(Tables(spark, root).order_docs())
 
 
+def prompt_versions(docs: DataFrame) -> DataFrame:
+    """Every version of each upsell prompt: what was offered and selected when a document arrived.
+
+    Test orders and prompts without an id or offers are left out; an id repeated within a document keeps its first prompt.
+    """
+    placed = docs.filter((F.col("type") == PLACED) & ~F.coalesce("isTestOrder", F.lit(False)))
+    prompts = placed.select("locationId", "id", "_ts", F.posexplode("upsellInformation.upsellPrompt").alias("pos", "p")).filter("p.promptId is not null and p.offeredItems is not null")
+    first = latest_per_key(prompts, ["locationId", "id", F.col("p.promptId"), "_ts"], [F.col("pos").asc()])
+    return first.select(
+        F.col("locationId").alias("locationid"),
+        F.col("id").alias("transactionheaderid"),
+        F.col("p.promptId").alias("recommendationid"),
+        F.col("_ts").alias("arrived"),
+        F.col("p.offeredItems.itemId").alias("offereditems"),
+        F.col("p.selectedItems.itemId").alias("selecteditems"),
+    )
+
+
+def settled_recommendations(versions: DataFrame) -> DataFrame:
+    """One row per prompt: the first offers, and the selection that converted it, or else the newest one.
+
+    A converted recommendation never changes again, in whichever loads its versions arrived.
+    """
+    converted = F.when(n_or_zero("selecteditems") > 0, F.col("arrived"))
+    chosen = F.struct("selecteditems")
+    settled = versions.groupBy("locationid", "transactionheaderid", "recommendationid").agg(
+        F.min_by("offereditems", "arrived").alias("offereditems"),
+        F.coalesce(F.min_by(chosen, converted), F.max_by(chosen, "arrived")).alias("s"),
+    )
+    return settled.select("locationid", "transactionheaderid", "recommendationid", "offereditems", "s.selecteditems", (n_or_zero("s.selecteditems") > 0).alias("isconverted"))
+
+
+def load_upsell_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendation fact after all documents have been applied in order of arrival."""
+    return settled_recommendations(prompt_versions(Tables(spark, root).order_docs()))
+
+
 def selected_quantity(c) -> Column:
     """Selected quantity text as int: ``true`` is 1, other text NULL."""
     return F.when(F.lower(F.trim(c)) == "true", F.lit(1)).otherwise(int_text(c))

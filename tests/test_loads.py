@@ -59,3 +59,25 @@ def test_restating_keeps_rows_without_a_date(spark):
     old = spark.sql("select * from values (1, date'2025-01-01'), (2, date'2025-01-02'), (3, null) t(id, day)")
     fresh = spark.sql("select * from values (1, date'2025-01-01'), (4, date'2025-01-02'), (3, null), (5, date'2025-01-03') t(id, day)")
     assert sorted(r.id for r in features.refresh_from_date(old, fresh, "day").collect()) == [1, 3, 4, 5]
+
+
+def test_split_and_repeated_loads_store_the_same_lines_and_recommendations(spark, small, tmp_path):
+    docs = spark.read.parquet(f"{small}/order_docs.parquet")
+    whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
+    loads.store_order_facts(spark, docs, whole)
+    for part in (docs.filter("_ts % 2 = 1"), docs.filter("_ts % 2 = 0"), docs):
+        loads.store_order_facts(spark, part, split)
+    found = [sorted(map(str, loads.stored_recommendations(spark, w).collect())) for w in (whole, split)]
+    assert found[0] and found[0] == found[1]
+    lines = [spark.read.parquet(f"{w}/transaction_item") for w in (whole, split)]
+    assert {r.itemtype for r in lines[0].select("itemtype").distinct().collect()} == {"item", "combo", "combocomponent"}
+    keys = loads.ORDER_FACT_KEYS["transaction_item"]
+    assert lines[0].select(keys).exceptAll(lines[1].select(keys)).isEmpty()
+
+
+def test_a_converted_recommendation_stays_as_it_is(spark):
+    versions = spark.sql("""select 'L' locationid, 'o' transactionheaderid, p recommendationid, t arrived, o offereditems, s selecteditems from values
+        ('a', 1, array('x'), null), ('a', 2, array('y'), array('x')), ('a', 3, array('x'), array()),
+        ('b', 1, array('x'), array()), ('b', 2, array('z'), null) v(p, t, o, s)""")
+    found = {r.recommendationid: (r.offereditems, r.selecteditems, r.isconverted) for r in order_facts.settled_recommendations(versions).collect()}
+    assert found == {"a": (["x"], ["x"], True), "b": (["x"], None, False)}
