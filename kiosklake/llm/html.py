@@ -2,7 +2,8 @@
 
 Markup is stripped to lines, one per block element.  Sums of text length over sliding windows of lines surge where the
 article starts and dive where it ends; the text between the surge and the dive with the most text is the article.
-Parts that never belong to an article (menus, adverts, forms, comments and the like) count as lines without text.
+Parts that never belong to an article (menus, adverts, forms, comments and the like) count as lines without text, unless
+they wrap the article or most of its text.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ _TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Noise by their tag alone, even if they hold most of the text; a form can wrap a whole page.
+_NEVER_TEXT = _NOISE - {"form"}
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
@@ -47,7 +50,49 @@ def _is_noise(name: str, rest: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main", "article") or not rest:
         return False
-    return any(w in _NOISE_WORDS for label in _LABEL.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()))
+    words = _NOISE_WORDS - {"header"} if in_article else _NOISE_WORDS
+    return any(w in words for label in _LABEL.findall(rest) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", label).lower()))
+
+
+class _Elements:
+    """Where the elements of a page end, and which of them hold its article."""
+
+    def __init__(self, page: str, tags: list[re.Match[str]]) -> None:
+        #: Index of the closing tag by that of the opening tag; elements that are never closed are missing.
+        self.ends: dict[int, int] = {}
+        #: Length of the text before each tag, without that of links.
+        self.sizes: list[int] = []
+        opened: dict[str, list[int]] = {}
+        size, last, in_link = 0, 0, False
+        for i, tag in enumerate(tags):
+            if not in_link:
+                size += len(page[last : tag.start()].strip())
+            self.sizes.append(size)
+            last = tag.end()
+            name = (tag["name"] or "").lower()
+            if name == "a":
+                in_link = not tag["close"] and "href" in tag["rest"].lower()
+            if not name or name in _VOID:
+                continue
+            if not tag["close"]:
+                opened.setdefault(name, []).append(i)
+            elif opened.get(name):
+                self.ends[opened[name].pop()] = i
+        self.sizes.append(size + len(page[last:].strip()))
+        #: The longest article and the longest main element, or the whole page if it has neither.
+        self.cores: list[tuple[int, int]] = []
+        for name in ("article", "main"):
+            found = [(self.sizes[end] - self.sizes[i], -i, end) for i, end in self.ends.items() if tags[i]["name"].lower() == name]
+            if found and max(found)[0]:
+                self.cores.append((-max(found)[1], max(found)[2]))
+        self.cores = self.cores or [(0, len(tags))]
+
+    def hold_article(self, i: int, name: str) -> bool:
+        """Whether the element opened by tag ``i`` contains the article or most of its text."""
+        end = self.ends[i]
+        if name in _NEVER_TEXT:
+            return any(i < start and stop < end for start, stop in self.cores)
+        return any(2 * (self.sizes[min(end, stop)] - self.sizes[max(i, start)]) > self.sizes[stop] - self.sizes[start] for start, stop in self.cores)
 
 
 def page_lines(page: str) -> list[str]:
@@ -57,7 +102,7 @@ def page_lines(page: str) -> list[str]:
     """
     lines: list[str] = []
     text: list[str] = []
-    articles, skipped, depth, last, held = 0, "", 0, 0, None
+    articles, last, i = 0, 0, 0
 
     def end_line(*after: str) -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
@@ -65,42 +110,30 @@ def page_lines(page: str) -> list[str]:
         text.clear()
         lines.extend(after)
 
-    ignored: set[int] = set()
-    found = list(_TOKEN.finditer(page))
-    i = 0
-    while i < len(found):
-        token = found[i]
-        if not skipped:
-            text.append(page[last : token.start()])
-        last = token.end()
-        name = (token["name"] or "").lower()
-        if token["raw"]:
-            if not skipped and token["raw"].lower() not in ("svg", "math"):
+    tags = list(_TOKEN.finditer(page))
+    elements = _Elements(page, tags)
+    while i < len(tags):
+        tag = tags[i]
+        text.append(page[last : tag.start()])
+        name = (tag["name"] or "").lower()
+        if tag["raw"]:
+            if tag["raw"].lower() not in ("svg", "math"):
                 text.append(" ")
         elif not name:
             pass
-        elif skipped:
-            if name == skipped and name not in _VOID:
-                depth += -1 if token["close"] else 1
-                if not depth:
-                    skipped = ""
-        elif not token["close"] and name not in _VOID and i not in ignored and _is_noise(name, token["rest"], articles > 0):
+        elif i in elements.ends and _is_noise(name, tag["rest"], articles > 0) and not elements.hold_article(i, name):
             end_line("")
-            skipped, depth, held = name, 1, i
+            i = elements.ends[i]
         elif name in ("article", "main"):
             end_line(*[""] * WINDOW)
-            articles = max(0, articles + (-1 if token["close"] else 1))
+            articles = max(0, articles + (-1 if tag["close"] else 1))
         elif name not in _INLINE:
             end_line()
         elif name == "br":
             text.append(" ")
+        last = tags[i].end()
         i += 1
-        if i == len(found) and skipped:
-            # The part is never closed: read its content as ordinary text.
-            ignored.add(held)
-            skipped, i, last = "", held + 1, found[held].end()
-    if not skipped:
-        text.append(page[last:])
+    text.append(page[last:])
     end_line()
     return lines
 

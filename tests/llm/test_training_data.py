@@ -146,6 +146,22 @@ def test_page_text():
     assert html.main_text("<form><p>never closed") == "never closed"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><main>{}</main></div>",
+        "<div class='layout has-sidebar'><article>{}</article><div class=sidebar>Other</div></div>",
+        "<div class='layout has-sidebar'>{}</div><div class=menu><a href=x>A menu that is much longer than the text of the page itself</a></div>",
+        "<main><div class='has-sidebar'>{}</div></main>",
+        "<form id=page><div>{}</div></form>",
+        "<article><header class='entry-header'>{}</header></article><div id=comments><p>A comment that is longer than the article</p></div>",
+        "<main><article>{}</article><ol class=comments><li class=comment><article>Nice</article></ol></main>",
+    ],
+)
+def test_wrappers_named_like_noise_keep_the_article(page):
+    assert html.main_text(page.format("<h1>Headline</h1><p>Some text")) == "Headline\n\nSome text"
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.normal(size=5).round(1).tolist()) for i in range(300)] + [(300 + i, [0.5] * 5) for i in range(40)]
