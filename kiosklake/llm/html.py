@@ -96,9 +96,10 @@ class _Elements:
 
 
 def page_lines(page: str) -> list[str]:
-    """Text of each block in page order; an empty line for every part that is no article text.
+    """Text of each block in page order; outside articles, an empty line for every part that is no article text.
 
-    Around articles, empty lines are as many as a window holds, so that neighbouring parts are told apart.
+    Around an outermost article or main element, empty lines are as many as a window holds, so that it is told apart from
+    its neighbours.  Inside there are none, so that its text stays together.
     """
     lines: list[str] = []
     text: list[str] = []
@@ -122,11 +123,11 @@ def page_lines(page: str) -> list[str]:
         elif not name:
             pass
         elif i in elements.ends and _is_noise(name, tag["rest"], articles > 0) and not elements.hold_article(i, name):
-            end_line("")
+            end_line(*[""] * (not articles))
             i = elements.ends[i]
         elif name in ("article", "main"):
-            end_line(*[""] * WINDOW)
-            articles = max(0, articles + (-1 if tag["close"] else 1))
+            before, articles = articles, max(0, articles + (-1 if tag["close"] else 1))
+            end_line(*[""] * (WINDOW if before + articles == 1 else 0))
         elif name not in _INLINE:
             end_line()
         elif name == "br":

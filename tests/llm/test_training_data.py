@@ -162,6 +162,19 @@ def test_wrappers_named_like_noise_keep_the_article(page):
     assert html.main_text(page.format("<h1>Headline</h1><p>Some text")) == "Headline\n\nSome text"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><p>First part</p><aside>x</aside><div class=ad>x</div><form>x</form><p>Second, longer part</p></article>",
+        "<main><p>First part</p><article><p>Second, longer part</p></article></main>",
+        "<article><p>First part</p><article><p>Second, longer part</p></article></article>",
+        "<p>First part</p></article><p>Second, longer part</p>",
+    ],
+)
+def test_all_parts_of_an_article_stay(page):
+    assert html.main_text(page + "<footer>x</footer>") == "First part\n\nSecond, longer part"
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.normal(size=5).round(1).tolist()) for i in range(300)] + [(300 + i, [0.5] * 5) for i in range(40)]
