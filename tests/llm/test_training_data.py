@@ -175,6 +175,19 @@ def test_all_parts_of_an_article_stay(page):
     assert html.main_text(page + "<footer>x</footer>") == "First part\n\nSecond, longer part"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<nav><svg class='icon' viewBox='0 0 1 1'/></nav><article><p>Some text</p></article>",
+        "<article><p>Some <math/>text</p></article><svg><path/></svg>",
+        "<svg-icon name=menu></svg-icon><article><p>Some text</p></article>",
+        "<svg><path d='M0 0'/>icon</svg><article><p>Some text</p></article>",
+    ],
+)
+def test_closed_icons_and_custom_elements_hide_no_text(page):
+    assert html.main_text(page) == "Some text"
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.normal(size=5).round(1).tolist()) for i in range(300)] + [(300 + i, [0.5] * 5) for i in range(40)]
