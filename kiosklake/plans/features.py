@@ -186,7 +186,12 @@ def largest_owner(links: DataFrame) -> DataFrame:
 def modifier_mapping_for(scope_orgs: DataFrame, links: DataFrame, menu: DataFrame, mods: DataFrame) -> DataFrame:
     """Item × group × modifier rows for every location of the scope organisations."""
     locs = links.filter(F.col("organizationtype") == 0).join(scope_orgs, "organizationid", "left_semi").select("locationid").distinct()
-    catalogs = menu.select("locationid", "catalogid").distinct().join(locs, "locationid", "left_semi")
+    return modifier_mapping_at(menu.join(locs, "locationid", "left_semi"), mods)
+
+
+def modifier_mapping_at(menu: DataFrame, mods: DataFrame) -> DataFrame:
+    """Item × group × modifier rows for every location of ``menu``."""
+    catalogs = menu.select("locationid", "catalogid").distinct()
     mapping = latest_per_key(
         mods, ["menuitemid", "modifiergroupid", "modifierid"], [F.col("mapping_modified_on").desc(), F.col("catalogid").asc()]
     )
@@ -249,20 +254,32 @@ def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     customers = t.loyalty_customers().select("frequentcustomerid")
     o = placed_orders(t.order_docs(), exclude_test=True).withColumn("frequentcustomerid", F.col("loyaltyUser.id"))
-    o = o.join(customers, "frequentcustomerid", "left_semi")
+    return profiles_of(o.join(customers, "frequentcustomerid", "left_semi"), ["frequentcustomerid"])
+
+
+def organization_customer_profiles(orders: DataFrame, customers: DataFrame, owners: DataFrame) -> DataFrame:
+    """Profiles per organisation, from its customers' orders at its own locations."""
+    places = owners.select("organizationid", F.col("locationid").alias("_loc"))
+    o = orders.withColumn("frequentcustomerid", F.col("loyaltyUser.id")).join(F.broadcast(places), F.col("locationId") == F.col("_loc"))
+    keys = ["organizationid", "frequentcustomerid"]
+    return profiles_of(o.join(customers.select(keys), keys, "left_semi"), keys)
+
+
+def profiles_of(o: DataFrame, keys: list[str]) -> DataFrame:
+    """Order count, mean spend, favourite items and upsell counts of the orders ``o`` per ``keys``."""
     prompts = F.coalesce(F.col("upsellInformation.upsellPrompt"), F.array())
     n_offered = F.aggregate(prompts, F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(F.size(p["offeredItems"]), F.lit(0)).cast("long"))
     n_taken = F.aggregate(prompts, F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(F.size(p["selectedItems"]), F.lit(0)).cast("long"))
-    base = o.groupBy("frequentcustomerid").agg(
+    base = o.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg(F.col("totals.total").cast("double")).alias("meanspend"),
         F.sum(n_offered).cast("long").alias("offered"),
         F.sum(n_taken).cast("long").alias("taken"),
     )
     lines = (
-        o.select("frequentcustomerid", F.col("locationId").alias("locationid"), F.explode("items.menuItemId").alias("itemid"))
+        o.select(*keys, F.col("locationId").alias("locationid"), F.explode("items.menuItemId").alias("itemid"))
         .filter(F.col("itemid").isNotNull())
-        .groupBy("frequentcustomerid", "locationid", "itemid")
+        .groupBy(*keys, "locationid", "itemid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -270,16 +287,14 @@ def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
         s = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), "itemid")))
         return df.groupBy(*group).agg(F.transform(s, lambda x: x["itemid"]).alias("items"))
 
-    overall = ranked(lines.groupBy("frequentcustomerid", "itemid").agg(F.sum("n").alias("n")), ["frequentcustomerid"]).withColumnRenamed(
-        "items", "favourites"
-    )
-    per_loc = ranked(lines, ["frequentcustomerid", "locationid"])
-    per_loc = per_loc.groupBy("frequentcustomerid").agg(
+    overall = ranked(lines.groupBy(*keys, "itemid").agg(F.sum("n").alias("n")), keys).withColumnRenamed("items", "favourites")
+    per_loc = ranked(lines, [*keys, "locationid"])
+    per_loc = per_loc.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("locationid", "items"))).alias("locationfavourites")
     )
-    out = base.join(overall, "frequentcustomerid", "left").join(per_loc, "frequentcustomerid", "left")
+    out = base.join(overall, keys, "left").join(per_loc, keys, "left")
     return out.select(
-        "frequentcustomerid",
+        *keys,
         "orders",
         "meanspend",
         F.coalesce("favourites", F.array().cast("array<string>")).alias("favourites"),
@@ -289,18 +304,22 @@ def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def modifier_popularity(spark: SparkSession, root: str, year: int = 2025, week: int = 5) -> DataFrame:
-    """Items each modifier is added to in one ISO week, per location and organisation."""
-    t = Tables(spark, root)
-    o = placed_orders(t.order_docs(), exclude_test=True).withColumn("bdate", iso_date("businessDate"))
-    o = o.filter((iso_year(F.col("bdate")) == year) & (F.weekofyear("bdate") == week))
+def weekly_modifier_adds(docs: DataFrame) -> DataFrame:
+    """How often each modifier is added to each item, per location, ISO year and week."""
+    o = placed_orders(docs, exclude_test=True).withColumn("bdate", iso_date("businessDate"))
     lines = (
-        o.select(F.col("locationId").alias("locationid"), F.explode("items").alias("i"))
+        o.select(F.col("locationId").alias("locationid"), iso_year(F.col("bdate")).alias("yyyy"), F.weekofyear("bdate").alias("ww"), F.explode("items").alias("i"))
         .filter(F.col("i.menuItemId").isNotNull())
-        .select("locationid", F.col("i.menuItemId").alias("itemid"), F.explode("i.options.modifierId").alias("modifierid"))
+        .select("locationid", "yyyy", "ww", F.col("i.menuItemId").alias("itemid"), F.explode("i.options.modifierId").alias("modifierid"))
         .filter(F.col("modifierid").isNotNull())
     )
-    per_loc = lines.groupBy("locationid", "modifierid", "itemid").agg(F.count(F.lit(1)).alias("adds"))
+    return lines.groupBy("locationid", "yyyy", "ww", "modifierid", "itemid").agg(F.count(F.lit(1)).alias("adds"))
+
+
+def modifier_popularity(spark: SparkSession, root: str, year: int = 2025, week: int = 5) -> DataFrame:
+    """Items each modifier is added to in one ISO week, per location and organisation."""
+    t = Tables(spark, root)
+    per_loc = weekly_modifier_adds(t.order_docs()).filter((F.col("yyyy") == year) & (F.col("ww") == week)).drop("yyyy", "ww")
     loc_level = per_loc.select(F.lit("location").alias("level"), F.col("locationid").alias("scope"), "modifierid", "itemid", "adds")
     org_level = (
         per_loc.join(owner_org(t.org_links()), "locationid")

@@ -16,14 +16,17 @@ rewritten in place or deleted.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiosklake.functions.times import iso_date, iso_year
 from kiosklake.operators import flatten, state
 from kiosklake.operators.keys import insert_missing, latest_per_key
 from kiosklake.plans import event_facts, features, order_facts
 from kiosklake.plans.common import PLACED, REFUND_TYPES, placed_orders
+from kiosklake.session import cut_lineage
 from kiosklake.sources import bronze
 
 
@@ -421,59 +424,77 @@ def refresh_feature_tables(spark: SparkSession, root: str, warehouse: str) -> Da
 
 
 # Training datasets: name, whether it is exported per ISO year and week.
-TRAINING_SETS = [
-    ("ml_transactions", True),
-    ("ml_weather", True),
-    ("ml_upsell_analysis", True),
-    ("ml_modifier_impressions", False),
-    ("ml_modifier_interactions", True),
-    ("ml_menu_entities", False),
-    ("ml_modifier_mapping", False),
-    ("location_statistics", False),
-    ("customer_profiles", True),
-    ("modifier_popularity", True),
-]
-
-
-def export_training_sets(spark: SparkSession, root: str, out: str, scope_id: str, year: int, week: int) -> DataFrame:
-    """Export ten training datasets for one scope; seven of them for one ISO week.
-
-    ``out`` must not hold an export of the same scope and week yet.
-    Returns one row per dataset with its exported row count and whether the
-    week has data.
+TRAINING_SETS = {
+    "ml_transactions": True,
+    "ml_weather": True,
+    "ml_upsell_analysis": True,
+    "ml_modifier_impressions": True,
+    "ml_modifier_interactions": True,
+    "ml_menu_entities": True,
+    "ml_modifier_mapping": True,
+    "location_statistics": False,
+    "customer_profiles": False,
+    "master_items": False,
+}
+
+
+def training_sets(spark: SparkSession, root: str, weeks: DataFrame, owners: DataFrame) -> dict[str, DataFrame]:
+    """The ten training datasets with ``organizationid`` and, if weekly, ISO ``yyyy`` and ``ww``.
+
+    Rows about orders belong to the week of the order's business date.  Menus and modifier mappings are repeated for
+    each week in which their location has orders; the mapping counts the week's additions of each modifier.  Customers
+    belong to their organisation, all other rows to the owners of their location (NULL if it has none).
     """
-    from kiosklake.plans import reports
-    from kiosklake.plans.incremental import scope_to
+    from kiosklake.plans import dimensions, reports
     from kiosklake.sources.tables import Tables
 
-    links = Tables(spark, root).org_links()
+    t = Tables(spark, root)
     sets = feature_tables(spark, root)
+    order = ["locationid", "transactionheaderid"]
+    for name in ("ml_transactions", "ml_upsell_analysis", "ml_modifier_impressions", "ml_modifier_interactions"):
+        sets[name] = sets[name].join(weeks, order, "left")
+    day = F.col("weatherdate")
+    sets["ml_weather"] = sets["ml_weather"].drop("organizationid").withColumns({"yyyy": iso_year(day), "ww": F.weekofyear(day)})
+    open_weeks = weeks.select("locationid", "yyyy", "ww").distinct()
+    sets["ml_menu_entities"] = sets["ml_menu_entities"].join(open_weeks, "locationid")
+    adds = features.weekly_modifier_adds(t.order_docs()).withColumnRenamed("itemid", "menuitemid")
+    mapping = features.modifier_mapping_at(t.menu_entries(), t.modifier_entries()).join(open_weeks, "locationid")
+    sets["ml_modifier_mapping"] = mapping.join(adds, ["locationid", "yyyy", "ww", "menuitemid", "modifierid"], "full")
     sets["location_statistics"] = reports.location_statistics(spark, root)
-    sets["customer_profiles"] = features.customer_profiles(spark, root)
-    sets["modifier_popularity"] = features.modifier_popularity(spark, root, year, week)
-    rows = []
-    for name, weekly in TRAINING_SETS:
-        df = sets[name]
-        loc = "scope" if name == "modifier_popularity" else ("locationid" if "locationid" in df.columns else None)
-        if loc == "locationid":
-            df = scope_to(df, links, scope_id, "locationid")
-        if weekly:
-            date = _week_date(df)
-            if date is not None:
-                df = df.filter(state.iso_week_of(date, year, week))
-        target = f"{out.rstrip('/')}/{name}/scope={scope_id}/yyyy={year}/ww={week:02d}" if weekly else f"{out.rstrip('/')}/{name}/scope={scope_id}"
-        df.write.mode("errorifexists").parquet(target)
-        n = spark.read.parquet(target).count()
-        rows.append((name, weekly, n, n > 0))
-    return spark.createDataFrame(rows, "dataset string, weekly boolean, rows bigint, hasdata boolean")
-
-
-def _week_date(df: DataFrame):
-    if "weatherdate" in df.columns:
-        return F.col("weatherdate")
-    if "businessdate" in df.columns:
-        return F.col("businessdate")
-    if {"year", "month", "day"} <= set(df.columns):
-        return F.make_date("year", "month", "day")
-    return None
+    sets["master_items"] = dimensions.master_items(spark, root)
+    sets = {name: df.join(F.broadcast(owners), "locationid", "left") for name, df in sets.items()}
+    orders = placed_orders(t.order_docs(), exclude_test=True)
+    return sets | {"customer_profiles": features.organization_customer_profiles(orders, t.loyalty_customers(), owners)}
+
+
+def export_training_sets(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Export ten training datasets for every organisation, seven of them for every ISO week.
 
+    Each dataset is one Parquet table under ``out``, partitioned by organisation and, if weekly, year and week; a
+    location's rows are found by ``locationid``.  ``out`` must not hold an export yet.  Returns the exported rows per
+    dataset, organisation and week, and whether the organisation has orders then.
+    """
+    from kiosklake.sources.tables import Tables
+
+    t = Tables(spark, root)
+    owners = t.org_links().filter(F.col("organizationtype") == 0).select("organizationid", "locationid").distinct()
+    day = iso_date("businessDate")
+    weeks = cut_lineage(
+        placed_orders(t.order_docs()).select(
+            F.col("locationId").alias("locationid"), F.col("id").alias("transactionheaderid"), iso_year(day).alias("yyyy"), F.weekofyear(day).alias("ww")
+        )
+    )
+    sold = weeks.join(F.broadcast(owners), "locationid", "left").select("organizationid", "yyyy", "ww").distinct()
+    report = []
+    for name, df in training_sets(spark, root, weeks, owners).items():
+        parts = ["organizationid", "yyyy", "ww"] if TRAINING_SETS[name] else ["organizationid"]
+        target = f"{out.rstrip('/')}/{name}"
+        # Rebalancing gives each partition few files, yet splits a large organisation's rows among tasks.
+        df.hint("rebalance", *parts).write.partitionBy(*parts).mode("errorifexists").parquet(target)
+        written = spark.read.schema(df.schema).parquet(target).groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
+        known = sold.select(*parts).distinct().withColumns({"rows": F.lit(0).cast("long"), "hasdata": F.lit(True)})
+        both = known.unionByName(written.withColumn("hasdata", F.lit(False)))
+        counts = both.groupBy(*parts).agg(F.sum("rows").alias("rows"), F.max("hasdata").alias("hasdata"))
+        report.append(counts.withColumn("dataset", F.lit(name)))
+    columns = ["dataset", "organizationid", "yyyy", "ww", "rows", "hasdata"]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), report).select(*columns)

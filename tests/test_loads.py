@@ -81,3 +81,23 @@ def test_a_converted_recommendation_stays_as_it_is(spark):
         ('b', 1, array('x'), array()), ('b', 2, array('z'), null) v(p, t, o, s)""")
     found = {r.recommendationid: (r.offereditems, r.selecteditems, r.isconverted) for r in order_facts.settled_recommendations(versions).collect()}
     assert found == {"a": (["x"], ["x"], True), "b": (["x"], None, False)}
+
+
+def test_training_sets_are_exported_for_every_organization_and_week(spark, medium, tmp_path):
+    report = loads.export_training_sets(spark, medium, str(tmp_path / "export")).collect()
+    links = spark.read.parquet(f"{medium}/org_links.parquet").filter("organizationtype = 0").select("organizationid", "locationid").distinct()
+    owners = {r.organizationid for r in links.collect()}
+    assert len(owners) > 1 and len(loads.TRAINING_SETS) == 10 and sum(loads.TRAINING_SETS.values()) == 7
+    for name, weekly in loads.TRAINING_SETS.items():
+        rows = [r for r in report if r.dataset == name and r.rows]
+        # The weather table covers one organisation only.
+        assert name == "ml_weather" or {r.organizationid for r in rows} >= owners, name
+        assert not weekly or len({(r.yyyy, r.ww) for r in rows}) > 10, name
+        stored = spark.read.parquet(str(tmp_path / "export" / name))
+        assert stored.count() == sum(r.rows for r in rows)
+        if name != "customer_profiles":
+            assert stored.filter("organizationid is not null").join(links, ["organizationid", "locationid"], "left_anti").isEmpty(), name
+    items = spark.read.parquet(str(tmp_path / "export" / "ml_transactions"))
+    assert items.count() == features.ml_transactions(spark, medium).count()
+    profiles = spark.read.parquet(str(tmp_path / "export" / "customer_profiles")).selectExpr("organizationid", "explode(locationfavourites.locationid) locationid")
+    assert profiles.join(links, ["organizationid", "locationid"], "left_anti").isEmpty()
