@@ -26,8 +26,12 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Words, numbers and single marks: a count that needs no vocabulary."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("long")
+    """Words, numbers and single marks: a count that needs no vocabulary.
+
+    Letters of scripts written without spaces count one by one, and longer words once per 16 letters begun.
+    """
+    unspaced = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    return F.regexp_count(text, F.lit(rf"[\p{{L}}\p{{N}}&&[^{unspaced}]]{{1,16}}|[{unspaced}]|[^\s\p{{L}}\p{{N}}]")).cast("long")
 
 
 def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_tokens: int = 256) -> DataFrame:
@@ -77,7 +81,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2,
             "history",
             F.expr(
                 f"size(filter(sequence(0, least({history_turns}, greatest(0, first - 1 - n_system))), k -> k > 0 and "
-                f"turns[first - 2].total - turns[greatest(0, first - 2 - k)].total <= {history_tokens}))"
+                f"turns[first - 2].total - if(first - 2 - k < 0, 0L, turns[greatest(0, first - 2 - k)].total) <= {history_tokens}))"
             ),
         )
         .withColumn("n_context", F.expr("history + if(window > 0, n_system, 0)"))

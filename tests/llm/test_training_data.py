@@ -83,6 +83,19 @@ def test_chat_round_trip(spark):
     assert all(r.text.startswith("<|im_start|>system") for r in read if r.conv_id == 0)
 
 
+def test_repeated_history_stays_within_its_limit(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "user", "word " * 500), (1, 1, "assistant", "word " * 50), (2, 0, "user", "word " * 20), (2, 1, "assistant", "word " * 280)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(turns, budget=300, history_tokens=60).filter("window > 0").collect()
+    assert {r.conv_id: r.n_context for r in windows} == {1: 0, 2: 1}
+
+
+def test_long_runs_of_letters_count_by_their_length(spark):
+    texts = spark.createDataFrame([("漢字" * 100,), ("a" * 160,), ("It is 12 words, or so.",)], "text string")
+    assert [r.n for r in texts.select(chat.count_tokens(texts.text).alias("n")).collect()] == [200, 10, 8]
+
+
 def test_encoding_equals_the_tokenizers_library(docs, texts, nothing):
     reference = Tokenizer.from_file(tokenizer_file())
     found = lexicon.encode_documents(docs, tokenizer_file(), lexicon_words=50).collect()
