@@ -1,8 +1,8 @@
 """Exact top-k inner products with vector-approximation files.
 
-Vectors are stored in tiles next to a coarse copy: every component as one of 16 cells.  A search first scans the cells,
-which bound each inner product from above, then reads exact vectors in the order of their bounds until no bound can
-reach the k-th score found.  Nothing is approximate in the result.
+Vectors are packed in tiles.  When a tile meets a block of queries, a coarse copy is made of it: every component as one of
+16 cells.  The cells bound each inner product from above; exact products are then computed in the order of their bounds
+until no bound can reach the k-th score found.  Nothing is approximate in the result.
 """
 
 from __future__ import annotations
