@@ -11,6 +11,7 @@ places that the length before leaves open.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -33,8 +34,8 @@ FILTER_BITS = 1 << 27
 _BITMAP_ROW = 1 << 15
 #: Each word's factor in a phrase's filter place.
 _FACTORS = (1, 1_000_003, 15_485_863)
-#: A prefix with more than this share of all words is merged in ``SLICES`` parts.
-HOT_SHARE, SLICES = 0.001, 256
+#: Stripes of a prefix with more than this share of all words are cut into parts of about this share.
+HOT_SHARE = 0.001
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Whether a byte parts words, and whether it ends a piece of text.
@@ -72,11 +73,12 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]
     yield from held.items()
 
 
-def count_stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, hot: set[tuple[str, str]]) -> DataFrame:
+def count_stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, hot: dict[tuple[str, str], int]) -> DataFrame:
     """lang, prefix, next and times: how often each word follows each prefix of ``size`` words within a piece.
 
     ``frequent`` is the filter of phrases of ``size`` words; an entry is counted if its prefix and its last ``size`` words
-    pass.  The empty prefix is followed by every word, and by NULL as often as there are words.
+    pass.  ``hot`` tells into how many parts the stripes of very common prefixes are cut.  The empty prefix is followed by
+    every word, and by NULL as often as there are words.
     """
     filters = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -105,11 +107,12 @@ def count_stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, hot:
             follower, prefix, first = entries % len(words), entries // len(words), start[first]
             heads = np.concatenate([[0], np.flatnonzero(np.diff(prefix)) + 1])
             names = pc.binary_join_element_wise(*[words.take(pa.array(at[first[heads] + k])) for k in range(size)], " ") if size else pa.array([""])
-            split = pc.is_in(names, pa.array([name for of, name in hot if of == lang], pa.string())).to_numpy(zero_copy_only=False) | (size == 0)
-            part = np.where(np.repeat(split, np.diff([*heads, len(entries)])), codes[follower] % SLICES, 0)
+            common = {name: parts for (of, name), parts in hot.items() if of == lang} if size else {"": math.ceil(1 / HOT_SHARE)}
+            known = pc.index_in(names, pa.array([*common], pa.string())).fill_null(len(common)).to_numpy()
+            parts = np.array([*common.values(), 1])[known]
+            part = codes[follower] % np.repeat(parts, np.diff([*heads, len(entries)]))
             order = np.lexsort((part, prefix))
-            key = prefix[order] * SLICES + part[order]
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(prefix[order]) | np.diff(part[order])) + 1, [len(order)]])
             offsets, of = pa.array(edges, pa.int32()), np.searchsorted(heads, order[edges[:-1]], "right") - 1
             columns = [
                 pa.array([lang] * len(of)),
@@ -156,7 +159,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, part_percent: int = 80, b
     scores are ranked by ``a``, then by the phrase's bytes.  Of ``docs``, only lang and text are read.
     """
     ship_package(docs.sparkSession)
-    merged = cut_lineage(count_stripes(docs, 0, None, set()).filter((F.col("times") >= min_count) | F.col("next").isNull()))
+    merged = cut_lineage(count_stripes(docs, 0, None, {}).filter((F.col("times") >= min_count) | F.col("next").isNull()))
     words = merged.filter("next is null").select("lang", F.col("times").alias("n"))
     # lefts[k] and rights[k] count the parts that a cut after k + 1 words makes.
     none = F.array().cast("array<bigint>")
@@ -164,7 +167,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, part_percent: int = 80, b
     total = words.agg(F.sum("n")).first()[0] or 0
     levels = []
     for size in range(1, MOST_WORDS):
-        hot = {(r.lang, r.phrase) for r in level.filter(F.col("a") > HOT_SHARE * total).select("lang", "phrase").collect()}
+        hot = {(r.lang, r.phrase): math.ceil(r.a / total / HOT_SHARE) for r in level.filter(F.col("a") > HOT_SHARE * total).select("lang", "phrase", "a").collect()}
         grown = count_stripes(docs, size, frequency_filter(level, size), hot).filter(F.col("times") >= min_count)
         prefix = level.select("lang", F.col("phrase").alias("prefix"), F.array_append("lefts", F.col("a")).alias("lefts"))
         rest = level.select("lang", F.col("phrase").alias("rest"), F.array_prepend("rights", F.col("a")).alias("rights"))
