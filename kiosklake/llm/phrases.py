@@ -28,7 +28,7 @@ from kiosklake.session import cut_lineage
 from kiosklake.sources.tables import Tables
 
 MOST_WORDS = 4
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 16_000_000
 #: Bits of the filter of frequent phrases: 16 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 27
 _BITMAP_ROW = 1 << 15
