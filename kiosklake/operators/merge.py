@@ -70,13 +70,18 @@ def scd1_merge(
     return j.select(*keys, *out, "action")
 
 
-def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], policies: dict[str, str]) -> DataFrame:
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], policies: dict[str, str], keep: Column | None = None) -> DataFrame:
     """Merge ``incoming`` into ``target`` with a policy per column.
 
-    Adds ``inboth``: the key was in both inputs.
+    Stored rows for which ``keep`` (a condition on the columns of ``target``) is true refuse the update and stay as they
+    are.  Adds ``inboth``: the key was in both inputs.
     """
     cols = list(policies)
-    j = _sides(target, incoming, keys, cols)
+    if keep is not None:
+        target = target.withColumn("_keep", F.coalesce(keep, F.lit(False)))
+        incoming = incoming.withColumn("_keep", F.lit(False))
+    j = _sides(target, incoming, keys, cols if keep is None else [*cols, "_keep"])
+    kept = F.lit(False) if keep is None else F.coalesce("_t__keep", F.lit(False))
     out = []
     for c, policy in policies.items():
         t, s = F.col(f"_t_{c}"), F.col(f"_s_{c}")
@@ -90,7 +95,7 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str], policies
             v = F.greatest(t, s)
         else:
             raise ValueError(f"unknown upsert policy {policy!r}")
-        out.append(v.alias(c))
+        out.append(F.when(kept, t).otherwise(v).alias(c))
     return j.select(*keys, *out, (F.col("_in_t") & F.col("_in_s")).alias("inboth"))
 
 

@@ -104,12 +104,6 @@ def dedup_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return survivors.drop("session", "lcategory", "ltype"), report
 
 
-def dedup_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per-location report of a one-pass device-event deduplication."""
-    _, report = dedup_events(Tables(spark, root).kiosk_events())
-    return report
-
-
 # ---------------------------------------------------------------------------
 # Behaviour and UI dimensions
 # ---------------------------------------------------------------------------
@@ -123,7 +117,8 @@ def none_if_blank(c) -> Column:
     return F.when(t.isNull() | (t == ""), F.lit("None")).otherwise(t)
 
 
-def user_behaviour_fact(events: DataFrame) -> DataFrame:
+def user_behaviour_fact(events: DataFrame, *keep: Column) -> DataFrame:
+    """Kiosk UI events as last delivered, with the parsed payload and the columns to ``keep``."""
     ev = events.filter(
         (F.lower("module") == "kiosk") & F.col("category").isin(*BEHAVIOUR_CATEGORIES) & F.col("data").isNotNull() & (F.col("data") != "")
     )
@@ -144,6 +139,7 @@ def user_behaviour_fact(events: DataFrame) -> DataFrame:
         F.when(ok, none_if_blank(F.col("_p.elementId"))).alias("sourceelementid"),
         F.when(ok, int_text(F.col("_p.quantity"))).alias("quantity"),
         F.when(ok, blank_to_null(F.col("_p.itemSessionId"))).alias("itemsessionid"),
+        *keep,
     )
 
 
@@ -219,11 +215,19 @@ def milestone_aggs(milestones=TIMING_MILESTONES) -> list[Column]:
     return out
 
 
+def timing_milestones(events: DataFrame) -> DataFrame:
+    """The seven milestones of each location, token and device."""
+    return timed_kiosk_events(events).groupBy("location", "token", "device").agg(*milestone_aggs())
+
+
+def with_durations(milestones: DataFrame) -> DataFrame:
+    """Milestones with the nine durations between them, 0 where an end is missing."""
+    zero = F.lit(0).cast("decimal(12,3)")
+    return milestones.withColumns({name: F.coalesce(seconds_between(a, b), zero) for name, a, b in TIMING_DURATIONS})
+
+
 def order_timing_from(events: DataFrame) -> DataFrame:
-    ms = timed_kiosk_events(events).groupBy("location", "token", "device").agg(*milestone_aggs())
-    for name, a, b in TIMING_DURATIONS:
-        ms = ms.withColumn(name, F.coalesce(seconds_between(a, b), F.lit(0).cast("decimal(12,3)")))
-    return ms
+    return with_durations(timing_milestones(events))
 
 
 def order_timing(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +257,7 @@ def non_test_kiosks(kiosks: DataFrame) -> DataFrame:
     return latest.filter(~F.coalesce("istest", F.lit(False))).select(F.col("kioskid").alias("device"))
 
 
-def aborted_orders_from(events: DataFrame, kiosks: DataFrame) -> DataFrame:
+def aborted_orders_from(events: DataFrame, kiosks: DataFrame, *keep: Column) -> DataFrame:
     ev = events.filter(F.col("category").isin("Order", "insight") & F.col("type").isin(*ABORT_TYPES) & ~is_blank("token"))
     ev = ev.join(F.broadcast(non_test_kiosks(kiosks)), "device", "left_semi").withColumn("t", iso_utc("instant"))
     latest = latest_per_key(ev, ["location", "token"], [F.col("t").desc_nulls_last(), F.col("_ts").desc(), F.col("id").desc()])
@@ -268,6 +272,7 @@ def aborted_orders_from(events: DataFrame, kiosks: DataFrame) -> DataFrame:
         F.when(F.col("type").isin("Abandoned", "Exception"), "Abandoned").otherwise("Cancelled").alias("orderstatus"),
         channel.alias("channel"),
         F.lit(0).cast("decimal(12,3)").alias("total"),
+        *keep,
     )
 
 
@@ -293,7 +298,7 @@ def abort_placeholder_items(aborts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def checkins_from(events: DataFrame) -> DataFrame:
+def checkins_from(events: DataFrame, *keep: Column) -> DataFrame:
     ev = events.filter((F.lower("category") == "order") & (F.lower("type") == "usercheckedin") & valid_json("data"))
     p = F.coalesce(json_field("data", "$.request"), F.col("data"))
     ev = ev.withColumn("p", p).withColumn("orderid", json_field("p", "$.OrderId")).filter(~is_blank("orderid"))
@@ -312,6 +317,7 @@ def checkins_from(events: DataFrame) -> DataFrame:
         F.when(F.coalesce(unpaid, F.lit(False)), "unpaid").otherwise("paid").alias("paymentstatus"),
         F.when(~F.coalesce(unpaid, F.lit(False)), paid).alias("amountpaid"),
         F.when(~F.coalesce(unpaid, F.lit(False)), total).alias("ordertotal"),
+        *keep,
     )
 
 
@@ -416,12 +422,17 @@ def apply_item_responses(spark: SparkSession, root: str) -> DataFrame:
     return item_ratings(Tables(spark, root).survey_responses())
 
 
-def occasion_surveys(spark: SparkSession, root: str) -> DataFrame:
-    """Occasion survey responses plus skipped surveys of placed orders."""
-    t = Tables(spark, root)
-    r = latest_responses(t.survey_responses()).filter(F.col("itemid").isNull())
+def skipped_survey_events(events: DataFrame) -> DataFrame:
+    """Location and order of every survey that a guest skipped."""
+    skipped = events.filter((F.col("category") == "Survey") & (F.col("type") == "SurveySkipped"))
+    return skipped.select(F.col("location").alias("locationid"), json_field("data", "$.orderId").alias("orderid"))
+
+
+def occasion_survey_fact(responses: DataFrame, skipped: DataFrame, placed: DataFrame) -> DataFrame:
+    """Responses without an item, and the skipped surveys of ``placed`` orders (orderid)."""
+    r = responses.filter(F.col("itemid").isNull())
     numeric = F.trim("rating").rlike(r"^[+-]?[0-9]+([.][0-9]+)?$")
-    responses = r.select(
+    answers = r.select(
         F.lit("response").alias("source"),
         "locationid",
         "orderid",
@@ -429,12 +440,8 @@ def occasion_surveys(spark: SparkSession, root: str) -> DataFrame:
         "rating",
         F.coalesce(F.col("surveytype"), F.when(F.coalesce(numeric, F.lit(False)), 1).otherwise(2)).cast("int").alias("surveytype"),
     )
-    placed = t.order_docs().filter(F.col("type") == PLACED).select(F.col("orderId").alias("orderid")).filter(F.col("orderid").isNotNull()).distinct()
-    skipped = (
-        t.kiosk_events()
-        .filter((F.col("category") == "Survey") & (F.col("type") == "SurveySkipped"))
-        .select(F.col("location").alias("locationid"), json_field("data", "$.orderId").alias("orderid"))
-        .join(placed, "orderid", "left_semi")
+    passed_over = (
+        skipped.join(placed, "orderid", "left_semi")
         .distinct()
         .select(
             F.lit("skipped").alias("source"),
@@ -445,7 +452,17 @@ def occasion_surveys(spark: SparkSession, root: str) -> DataFrame:
             F.lit(None).cast("int").alias("surveytype"),
         )
     )
-    return responses.unionByName(skipped)
+    return answers.unionByName(passed_over)
+
+
+def placed_order_ids(docs: DataFrame) -> DataFrame:
+    return docs.filter(F.col("type") == PLACED).select(F.col("orderId").alias("orderid")).filter(F.col("orderid").isNotNull()).distinct()
+
+
+def occasion_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Occasion survey responses plus skipped surveys of placed orders."""
+    t = Tables(spark, root)
+    return occasion_survey_fact(latest_responses(t.survey_responses()), skipped_survey_events(t.kiosk_events()), placed_order_ids(t.order_docs()))
 
 
 def repair_surveys(spark: SparkSession, root: str) -> DataFrame:
@@ -480,31 +497,7 @@ def route_of() -> Column:
     return F.when(kiosk, "kiosk").when(incident, "incident")
 
 
-def route_events(spark: SparkSession, root: str) -> DataFrame:
-    """Raw nge events split into kiosk events and order-submit incidents."""
-    ev = Tables(spark, root).kiosk_events().filter(F.lower("application") == "nge").withColumn("route", route_of())
-    ev = ev.filter(F.col("route").isNotNull())
-    return ev.groupBy("route", "id", "location").agg(F.min("_ts").alias("firstts"), F.count(F.lit(1)).alias("copies"))
-
-
-def append_ui_names(stored: DataFrame, discovered: DataFrame) -> DataFrame:
-    """Insert-only UI dimension: names not stored yet get keys after the stored maximum.
-
-    ``stored`` holds (kind, name, firstseen, uikey); new names are numbered in
-    order of first sighting, then kind and name.
-    """
-    from kiosklake.operators.keys import assign_keys, insert_missing
-
-    new = insert_missing(stored.select("kind", "name"), discovered, ["kind", "name"])
-    top = stored.agg(F.coalesce(F.max("uikey"), F.lit(0)).alias("m")).first()["m"]
-    order = [F.col("firstseen").asc_nulls_last(), F.col("kind").asc(), F.col("name").asc()]
-    keyed = assign_keys(new, int(top), order, "uikey")
-    return stored.unionByName(keyed.select("kind", "name", "firstseen", "uikey"))
-
-
-def resolve_ui_keys(behaviour: DataFrame, names: DataFrame) -> DataFrame:
-    """Behaviour rows with the surrogate keys of their view and view/element names."""
-    views = names.filter(F.col("kind") == "view").select(F.col("name").alias("_v"), F.col("uikey").alias("viewkey"))
-    elements = names.filter(F.col("kind") == "element").select(F.col("name").alias("_e"), F.col("uikey").alias("elementkey"))
-    b = behaviour.join(views, F.col("view") == F.col("_v"), "left").drop("_v")
-    return b.join(elements, F.concat_ws("/", "view", "element") == F.col("_e"), "left").drop("_e")
+def routed_copies(events: DataFrame) -> DataFrame:
+    """First arrival and number of copies of every raw nge event that has a route."""
+    routed = events.filter(F.lower("application") == "nge").withColumn("route", route_of()).filter(F.col("route").isNotNull())
+    return routed.groupBy("route", "id", "location").agg(F.min("_ts").alias("firstts"), F.count(F.lit(1)).alias("copies"))

@@ -1,101 +1,99 @@
 """Hourly load pipelines: bronze files → facts, with load state.
 
 A run reads the landed hours it is given, builds the facts as DataFrames,
-appends only keys the stored facts do not hold yet, and only then advances
+adds them to the stored facts, and only then advances
 its load state (watermark or registry).  A run stopped half way therefore
-repeats the unfinished hours without duplicating rows: keys already written
-are skipped on the rerun.
+repeats the unfinished hours; rows that were added before merge into the same facts.
 
 Tables live under a warehouse folder as ``<warehouse>/<table>``; load
-state lives in ``<warehouse>/_state``.  Insert-only facts append new files;
-tables that change (state, merged timing, features) are written as a new
-version folder ``v=<n>`` and read at their newest version.  Nothing is
-rewritten in place or deleted.
+state lives in ``<warehouse>/_state``.  Facts only grow: loads add to them and
+readers merge (``sources.stored``).  Small tables that change as a whole (state,
+dimensions, features) are written as a new version folder ``v=<n>``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiosklake.functions.times import iso_date, iso_year
 from kiosklake.operators import flatten, state
-from kiosklake.operators.keys import insert_missing, latest_per_key
+from kiosklake.operators.keys import latest_per_key
 from kiosklake.plans import event_facts, features, order_facts
 from kiosklake.plans.common import PLACED, REFUND_TYPES, placed_orders
+from kiosklake.plans.stored_facts import load_behaviour, load_survey_events, new_warehouse
 from kiosklake.session import cut_lineage
 from kiosklake.sources import bronze
+from kiosklake.sources.stored import MergedTable, insert_by_day, move_mark, newest, newest_group, read_latest, write_version
+from kiosklake.sources.tables import Tables
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def order_tables(spark: SparkSession, warehouse: str) -> dict[str, MergedTable]:
+    """The stored order facts.
 
-
-def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The stored table at ``path``, or an empty table shaped like ``like``."""
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], like.schema)
-
-
-def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]) -> int:
-    """Append rows whose key is not stored yet; returns how many were appended."""
-    fresh = insert_missing(stored(spark, path, rows), rows, keys)
-    fresh = fresh.persist()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
-
-
-# Order facts written by an order load: table, key.
-ORDER_FACT_KEYS = {
-    "transaction_header": ["locationid", "transactionheaderid"],
-    "transaction_payment": ["transactionid"],
-    "transaction_item_modifier": ["transactionheaderid", "orderitemid", "modifiergroupid", "modifierid"],
-    "transaction_refund": ["refundid"],
-    "transaction_item": ["locationid", "transactionheaderid", "itemtype", "itemid"],
-    "recommendation_version": ["locationid", "transactionheaderid", "recommendationid", "arrived"],
-}
+    An order's items and modifiers are those of its newest document version.  A version without any leaves a marker row, so
+    that lines which it no longer has go.
+    """
+    arrived = F.col("arrived").desc()
+    merges = {
+        "transaction_header": newest(["locationid", "transactionheaderid"], arrived),
+        "transaction_item": newest_group(["locationid", "transactionheaderid"], arrived),
+        "transaction_item_modifier": newest_group(["transactionheaderid"], arrived),
+        "transaction_payment": newest(["transactionid"], arrived, F.col("transactionheaderid").desc(), F.col("place").asc()),
+        "transaction_refund": newest(["refundid"], arrived),
+        "recommendation_version": newest(["locationid", "transactionheaderid", "recommendationid", "arrived"], F.col("offereditems").asc()),
+    }
+    return {name: MergedTable(spark, f"{warehouse.rstrip('/')}/{name}", merge) for name, merge in merges.items()}
 
 
 def order_facts_of(docs: DataFrame) -> dict[str, DataFrame]:
-    """All order facts of a set of order documents."""
-    # Lines come from the newest version of each document: items, combos and their components.
-    lines = order_facts.order_lines(placed_orders(docs)).drop("ordersessionid")
-    items = latest_per_key(lines, ORDER_FACT_KEYS["transaction_item"], [F.col("dimmenuitemid").asc_nulls_last(), F.col("comboid").asc_nulls_last(), F.col("itemquantity").desc_nulls_last()])
+    """All order facts of a set of order documents, each with the arrival of its document."""
+    arrived = F.col("_ts").alias("arrived")
+    timed = docs.withColumn("arrived", F.col("_ts"))
+    headers = placed_orders(timed)
+    markers = headers.select(F.col("locationId").alias("locationid"), F.col("id").alias("transactionheaderid"), "arrived")
+    lines = order_facts.order_lines(headers, "arrived")
+    # Repeated lines of one document count once.
+    keys = ["locationid", "transactionheaderid", "itemtype", "itemid"]
+    lines = latest_per_key(lines, keys, [F.col("dimmenuitemid").asc_nulls_last(), F.col("comboid").asc_nulls_last(), F.col("itemquantity").desc_nulls_last()])
     return {
-        "transaction_header": order_facts.header_fact(docs),
-        "transaction_payment": order_facts.payments_fact(docs),
-        "transaction_item_modifier": order_facts.item_modifier_fact(docs),
+        "transaction_header": order_facts.header_fact(docs, arrived),
+        "transaction_payment": order_facts.payments_fact(docs, arrived, F.col("pos").alias("place")),
+        "transaction_item_modifier": order_facts.item_modifier_fact(timed, "arrived").unionByName(markers, allowMissingColumns=True),
         "transaction_refund": order_facts.refund_lines(docs),
-        "transaction_item": items,
+        "transaction_item": lines.unionByName(markers, allowMissingColumns=True),
         "recommendation_version": order_facts.prompt_versions(docs),
     }
 
 
-def load_order_hours(spark: SparkSession, landing: str, warehouse: str, hours: Iterable[str], source: str = "nge") -> dict[str, int]:
+def load_order_hours(spark: SparkSession, landing: str, warehouse: str, hours: Iterable[str], source: str = "nge") -> None:
     """Load landed order hours into the order facts, then advance the watermark."""
-    return store_order_facts(spark, bronze.read_bronze_orders(spark, landing, hours), warehouse, source)
+    store_order_facts(spark, bronze.read_bronze_orders(spark, landing, hours), warehouse, source)
 
 
-def store_order_facts(spark: SparkSession, docs: DataFrame, warehouse: str, source: str = "nge") -> dict[str, int]:
-    """Append what the order documents add to the stored order facts, then advance the watermark."""
+def store_order_facts(spark: SparkSession, docs: DataFrame, warehouse: str, source: str = "nge", only: Sequence[str] | None = None) -> None:
+    """Add what the order documents bring to the stored order facts (or ``only`` some of them), then advance the watermark.
+
+    Nothing stored is read or rewritten, but for a merge of all deltas once in a while.
+    """
     docs = docs.persist()
-    wh = warehouse.rstrip("/")
-    written = {}
-    for table, df in order_facts_of(docs).items():
-        written[table] = append_new(spark, df, f"{wh}/{table}", ORDER_FACT_KEYS[table])
-    top = docs.agg(F.max("_ts").alias("m")).first()
-    if top and top["m"] is not None:
-        advance(spark, wh, "transaction_header", source, int(top["m"]))
+    facts = order_facts_of(docs)
+    for name, table in order_tables(spark, warehouse).items():
+        if only is None or name in only:
+            table.add(facts[name])
+            table.compact()
+    move_mark(spark, warehouse.rstrip("/"), "transaction_header", source, docs, F.col("_ts"))
     docs.unpersist()
-    return written
+
+
+def stored_orders(spark: SparkSession, warehouse: str, fact: str) -> DataFrame:
+    """The current rows of an order fact."""
+    rows = order_tables(spark, warehouse)[fact].read()
+    marker = {"transaction_item": "itemtype", "transaction_item_modifier": "modifierid"}.get(fact)
+    return rows.filter(F.col(marker).isNotNull()) if marker else rows
 
 
 def stored_refund_status(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -104,121 +102,97 @@ def stored_refund_status(spark: SparkSession, warehouse: str) -> DataFrame:
     Refunds are stored one by one, whether or not their payment has been loaded, so the result does not depend on how
     documents were split into loads.
     """
-    wh = warehouse.rstrip("/")
-    return order_facts.refund_totals(spark.read.parquet(f"{wh}/transaction_refund"), spark.read.parquet(f"{wh}/transaction_payment"))
+    return order_facts.refund_totals(stored_orders(spark, warehouse, "transaction_refund"), stored_orders(spark, warehouse, "transaction_payment"))
 
 
-def stored_recommendations(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The recommendation fact from all prompt versions stored so far; converted ones never change again."""
-    return order_facts.settled_recommendations(spark.read.parquet(f"{warehouse.rstrip('/')}/recommendation_version"))
+def payment_status(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Payments, refunds and payment status of every stored order that is no test."""
+    order = ["locationid", "transactionheaderid"]
+    paid = stored_orders(spark, warehouse, "transaction_payment")
+    refunds = stored_orders(spark, warehouse, "transaction_refund").select(
+        F.col("originaltransactionid").alias("transactionid"), "refundid", "refundtype", "refundedamount", F.col("arrived").alias("refundedat")
+    )
 
+    def money(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(22,3)")
 
-def advance(spark: SparkSession, warehouse: str, table: str, source: str, mark: int) -> None:
-    """Store the new watermark of (table, source) as a new version of the state."""
-    path = f"{warehouse}/_state/watermarks"
-    empty = spark.createDataFrame([], "watermarktablename string, source string, ts bigint")
-    marks = read_latest(spark, path)
-    marks = empty if marks is None else marks
-    write_version(spark, state.advance_watermark(marks, table, source, F.lit(mark).cast("long")).coalesce(1), path)
+    taken = paid.groupBy(*order).agg(F.count("*").alias("payments"), money("amount").alias("amount"))
+    back = refunds.join(paid.select(*order, "transactionid"), "transactionid").groupBy(*order).agg(
+        F.count("*").alias("refunds"), money("refundedamount").alias("refunded"), F.max_by(F.struct("refundtype"), F.struct("refundedat", "refundid")).alias("last")
+    )
+    refunded = F.when(F.lower("last.refundtype") == "fullrefund", "Fully refunded").otherwise("Partially refunded")
+    status = F.when(F.col("last").isNotNull(), refunded).when(F.col("payments") > 0, "paid")
+    orders = stored_orders(spark, warehouse, "transaction_header").filter("not istest").select(*order)
+    joined = orders.join(taken, order, "left").join(back, order, "left").withColumn("paymentstatus", status).fillna({"payments": 0, "refunds": 0})
+    zero = F.lit(0).cast("decimal(22,3)")
+    return joined.select(*order, "payments", F.coalesce("amount", zero).alias("amount"), "refunds", F.coalesce("refunded", zero).alias("refunded"), "paymentstatus")
 
 
-def _versions(spark: SparkSession, path: str, finished: bool = True) -> list[int]:
-    """Version numbers under ``path``, ascending; ``finished`` leaves out those whose write was interrupted."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    folders = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("v=")]
-    success = spark._jvm.org.apache.hadoop.fs.Path
-    return sorted(int(f.getName()[2:]) for f in folders if not finished or fs.exists(success(f, "_SUCCESS")))
+def load_payment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load payments and refunds; returns the current payment status of every order."""
+    warehouse = new_warehouse(spark, "payments")
+    store_order_facts(spark, Tables(spark, root).order_docs(), warehouse, only=("transaction_header", "transaction_payment", "transaction_refund"))
+    return payment_status(spark, warehouse)
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """Newest version of a versioned table (``<path>/v=<n>``), or None."""
-    v = _versions(spark, path)
-    return spark.read.parquet(f"{path}/v={v[-1]}") if v else None
+def stored_recommendations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The recommendation fact from all prompt versions stored so far; converted ones never change again."""
+    return order_facts.settled_recommendations(stored_orders(spark, warehouse, "recommendation_version"))
+
+
+def event_tables(spark: SparkSession, warehouse: str) -> dict[str, MergedTable]:
+    """The stored event facts whose rows may still change."""
+    last = [F.col("happened").desc_nulls_last(), F.col("arrived").desc(), F.col("eventid").desc()]
+    session = ["location", "token", "device"]
+    milestones = [(F.min if how == "min" else F.max)(name).alias(name) for name, _, _, how in event_facts.TIMING_MILESTONES]
+    merges = {
+        "order_timing": lambda rows: rows.groupBy(*session).agg(*milestones),
+        "aborted_order": newest(["location", "token"], *last),
+        "user_checkin": newest(["location", "orderid"], F.col("arrived").desc(), F.col("eventid").desc()),
+    }
+    return {name: MergedTable(spark, f"{warehouse.rstrip('/')}/{name}", merge) for name, merge in merges.items()}
 
 
-def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of a versioned table and read it back.
+def load_event_hours(spark: SparkSession, landing: str, warehouse: str, hours: Iterable[str], links: DataFrame, kiosks: DataFrame, source: str = "gem") -> int:
+    """Load landed event hours into the event facts, then advance the watermark."""
+    return store_event_facts(spark, bronze.read_bronze_events(spark, landing, hours), warehouse, links, kiosks, source)
 
-    Earlier versions stay untouched, so a reader of the old version is never
-    disturbed and a failed write leaves the previous version current.
-    """
-    v = _versions(spark, path, finished=False)
-    target = f"{path}/v={(v[-1] + 1) if v else 0}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-# Event facts written by an event load: table, key.
-EVENT_FACT_KEYS = {
-    "device_event": ["location", "session", "category", "type", "eventtime"],
-    "user_behaviour": ["location", "session", "category", "type", "eventtime"],
-    "order_timing": ["location", "token", "device"],
-    "aborted_order": ["transactionheaderid"],
-    "user_checkin": ["location", "orderid"],
-    "sent_survey": ["location", "token"],
-}
 
+def store_event_facts(spark: SparkSession, events: DataFrame, warehouse: str, links: DataFrame, kiosks: DataFrame, source: str = "gem") -> int:
+    """Add what the events bring to the stored event facts; returns how many device events are new.
 
-def event_facts_of(events: DataFrame, links: DataFrame, kiosks: DataFrame) -> dict[str, DataFrame]:
-    """All event facts of a set of kiosk events (payloads parsed once each)."""
+    A device event's key holds its time, so only the days of the batch are read to leave out known ones.  All other facts
+    are added to without reading them.
+    """
+    events, wh = events.persist(), warehouse.rstrip("/")
     nge = events.filter(F.lower(F.trim("application")) == "nge")
-    sent = event_facts.sent_survey_events(events).select(
-        "location",
-        "token",
-        F.col("id").alias("eventid"),
-        event_facts.json_field("data", "$.orderId").alias("orderid"),
-        event_facts.json_field("data", "$.surveyIds").alias("surveyids"),
-        event_facts.json_field("data", "$.itemId").alias("itemids"),
-    )
-    return {
-        "device_event": event_facts.device_event_fact(nge, links),
-        "user_behaviour": event_facts.user_behaviour_fact(nge),
-        "order_timing": event_facts.order_timing_from(nge),
-        "aborted_order": event_facts.aborted_orders_from(nge, kiosks),
-        "user_checkin": event_facts.checkins_from(events),
-        "sent_survey": sent,
+    keys = ["location", "session", "category", "type", "eventtime"]
+    added = insert_by_day(spark, event_facts.device_event_fact(nge, links).withColumn("day", F.to_date("eventtime")), f"{wh}/device_event", keys, "day")
+    versions = [F.col("_ts").alias("arrived"), F.col("id").alias("eventid")]
+    facts = {
+        "order_timing": event_facts.timing_milestones(nge),
+        "aborted_order": event_facts.aborted_orders_from(nge, kiosks, F.col("t").alias("happened"), *versions),
+        "user_checkin": event_facts.checkins_from(events, *versions),
     }
-
-
-def load_event_hours(spark: SparkSession, landing: str, warehouse: str, hours: Iterable[str], links: DataFrame, kiosks: DataFrame, source: str = "gem") -> dict[str, int]:
-    """Load landed event hours into the event facts, then advance the watermark.
-
-    Order timing keeps stored milestones and fills missing ones; the other
-    facts insert keys not yet stored.
-    """
-    events = bronze.read_bronze_events(spark, landing, hours).persist()
-    wh = warehouse.rstrip("/")
-    written = {}
-    facts = event_facts_of(events, links, kiosks)
-    for table, df in facts.items():
-        if table == "order_timing":
-            continue
-        written[table] = append_new(spark, df, f"{wh}/{table}", EVENT_FACT_KEYS[table])
-    aborts = facts["aborted_order"]
-    written["aborted_order_item"] = append_new(spark, event_facts.abort_placeholder_items(aborts), f"{wh}/aborted_order_item", ["transactionheaderid"])
-    written["order_timing"] = merge_order_timing(spark, facts["order_timing"], f"{wh}/order_timing")
-    top = events.agg(F.max("_ts").alias("m")).first()
-    if top and top["m"] is not None:
-        advance(spark, wh, "device_event", source, int(top["m"]))
+    for name, table in event_tables(spark, wh).items():
+        table.add(facts[name])
+        table.compact()
+    load_behaviour(spark, wh, nge)
+    load_survey_events(spark, wh, events)
+    move_mark(spark, wh, "device_event", source, events, F.col("_ts"))
     events.unpersist()
-    return written
+    return added
+
 
+def stored_order_timing(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Milestones and durations of all sessions stored so far."""
+    return event_facts.with_durations(event_tables(spark, warehouse)["order_timing"].read())
 
-def merge_order_timing(spark: SparkSession, incoming: DataFrame, path: str) -> int:
-    """Keep stored milestones, fill missing ones, recompute durations; new version swapped in."""
-    from kiosklake.operators.merge import fill_missing
 
-    keys = ["location", "token", "device"]
-    milestones = [m[0] for m in event_facts.TIMING_MILESTONES]
-    base = incoming.select(*keys, *milestones)
-    prior = read_latest(spark, path)
-    merged = base if prior is None else fill_missing(prior.select(*keys, *milestones), base, keys, milestones)
-    for name, a, b in event_facts.TIMING_DURATIONS:
-        merged = merged.withColumn(name, F.coalesce(order_facts.seconds_between(a, b), F.lit(0).cast("decimal(12,3)")))
-    return write_version(spark, merged, path).count()
+def stored_aborted_orders(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """One abort header per session, from its last abort, and the placeholder item line of each."""
+    headers = event_tables(spark, warehouse)["aborted_order"].read().drop("happened", "arrived", "eventid")
+    return headers, event_facts.abort_placeholder_items(headers)
 
 
 def refresh_dimensions(spark: SparkSession, root: str, warehouse: str, as_of: str) -> DataFrame:
@@ -232,7 +206,6 @@ def refresh_dimensions(spark: SparkSession, root: str, warehouse: str, as_of: st
     from kiosklake.operators.keys import assign_keys
     from kiosklake.operators.merge import scd1_merge
     from kiosklake.plans.dimensions import DIMENSION_SPECS, refresh_dimension
-    from kiosklake.sources.tables import Tables
 
     t = Tables(spark, root)
     keyed = {"menuitem": "id", "itemcategory": "id", "kiosk": "id", "frequentcustomer": "customerkey"}
@@ -261,6 +234,22 @@ def refresh_dimensions(spark: SparkSession, root: str, warehouse: str, as_of: st
     return spark.createDataFrame(counts, "dimension string, rowcount bigint")
 
 
+def clean_events(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Write device events without their duplicates as the next version of the table at ``path``.
+
+    ``events`` may be that table's newest version.  Readers see either the old version or the clean one; a run that is
+    stopped changes nothing.  Returns the rows before, after and removed per location.
+    """
+    survivors, report = event_facts.dedup_events(events)
+    write_version(spark, survivors, path)
+    return report
+
+
+def dedup_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the device events without duplicates; returns the removed rows per location."""
+    return clean_events(spark, Tables(spark, root).kiosk_events(), f"{new_warehouse(spark, 'events')}/kiosk_event")
+
+
 def rollback_table(spark: SparkSession, path: str, cutoff: int) -> DataFrame:
     """Write the newest version of a versioned table without rows arrived at or after ``cutoff``.
 
@@ -446,7 +435,6 @@ def training_sets(spark: SparkSession, root: str, weeks: DataFrame, owners: Data
     belong to their organisation, all other rows to the owners of their location (NULL if it has none).
     """
     from kiosklake.plans import dimensions, reports
-    from kiosklake.sources.tables import Tables
 
     t = Tables(spark, root)
     sets = feature_tables(spark, root)
@@ -474,7 +462,6 @@ def export_training_sets(spark: SparkSession, root: str, out: str) -> DataFrame:
     location's rows are found by ``locationid``.  ``out`` must not hold an export yet.  Returns the exported rows per
     dataset, organisation and week, and whether the organisation has orders then.
     """
-    from kiosklake.sources.tables import Tables
 
     t = Tables(spark, root)
     owners = t.org_links().filter(F.col("organizationtype") == 0).select("organizationid", "locationid").distinct()

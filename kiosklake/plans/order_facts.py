@@ -43,8 +43,8 @@ def item_count(items="items", combos="combos") -> Column:
 # ---------------------------------------------------------------------------
 
 
-def header_fact(docs: DataFrame) -> DataFrame:
-    """One header per (location, header id) from the newest placed version."""
+def header_fact(docs: DataFrame, *keep: Column) -> DataFrame:
+    """One header per (location, header id) from the newest placed version, with the document's columns to ``keep``."""
     h = placed_orders(docs)
     return h.select(
         F.col("locationId").alias("locationid"),
@@ -58,6 +58,7 @@ def header_fact(docs: DataFrame) -> DataFrame:
         item_count().alias("itemcount"),
         (n_or_zero("paymentDetails") > 0).alias("ispaid"),
         F.coalesce("isTestOrder", F.lit(False)).alias("istest"),
+        *keep,
     )
 
 
@@ -151,13 +152,12 @@ def transaction_header(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def order_lines(h: DataFrame) -> DataFrame:
-    """Items, combos (cents / 100) and combo components of header rows, one row per line."""
-    keep = [F.col("locationId").alias("locationid"), F.col("id").alias("transactionheaderid"), F.col("kioskSessionId").alias("ordersessionid")]
+def order_lines(h: DataFrame, *also: str) -> DataFrame:
+    """Items, combos (cents / 100) and combo components of header rows, one row per line, with the columns named ``also``."""
+    ids = ["locationid", "transactionheaderid", "ordersessionid", *also]
+    keep = [F.col("locationId").alias("locationid"), F.col("id").alias("transactionheaderid"), F.col("kioskSessionId").alias("ordersessionid"), *also]
     items = h.select(*keep, F.explode("items").alias("i")).select(
-        "locationid",
-        "transactionheaderid",
-        "ordersessionid",
+        *ids,
         F.col("i.orderItemId").alias("itemid"),
         F.col("i.name").alias("itemname"),
         F.lit("item").alias("itemtype"),
@@ -167,13 +167,10 @@ def order_lines(h: DataFrame) -> DataFrame:
         F.col("i.unitPrice").alias("itemunitprice"),
         F.col("i.upsellSource.upsellLevelType").alias("upselllevel"),
         F.exists(F.coalesce("i.options", F.array()), lambda o: ~F.coalesce(o["isDefault"], F.lit(False))).alias("customize"),
-        F.col("i.upsellSource").isNotNull().alias("upgrade"),
     )
     combos = h.select(*keep, F.explode("combos").alias("c"))
     combo_lines = combos.select(
-        "locationid",
-        "transactionheaderid",
-        "ordersessionid",
+        *ids,
         F.col("c.orderItemId").alias("itemid"),
         F.col("c.name").alias("itemname"),
         F.lit("combo").alias("itemtype"),
@@ -183,12 +180,9 @@ def order_lines(h: DataFrame) -> DataFrame:
         (F.col("c.unitPriceCents").cast("decimal(20,0)") / 100).cast("decimal(12,3)").alias("itemunitprice"),
         F.lit(None).cast("string").alias("upselllevel"),
         F.lit(False).alias("customize"),
-        F.col("c.upsellSource").isNotNull().alias("upgrade"),
     )
-    components = combos.select("locationid", "transactionheaderid", "ordersessionid", "c", F.explode("c.componentSelections").alias("s")).select(
-        "locationid",
-        "transactionheaderid",
-        "ordersessionid",
+    components = combos.select(*ids, "c", F.explode("c.componentSelections").alias("s")).select(
+        *ids,
         F.col("s.item.orderItemId").alias("itemid"),
         F.col("s.item.name").alias("itemname"),
         F.lit("combocomponent").alias("itemtype"),
@@ -198,30 +192,40 @@ def order_lines(h: DataFrame) -> DataFrame:
         F.col("s.item.unitPrice").alias("itemunitprice"),
         F.lit(None).cast("string").alias("upselllevel"),
         F.exists(F.coalesce("s.item.options", F.array()), lambda o: ~F.coalesce(o["isDefault"], F.lit(False))).alias("customize"),
-        F.lit(False).alias("upgrade"),
     )
     return items.unionByName(combo_lines).unionByName(components)
 
 
+def session_choices(events: DataFrame) -> DataFrame:
+    """Per kiosk session: seconds from the first item selection to the first add-to-cart, and whether a combo size was chosen."""
+    kiosk = events.filter(F.lower("module") == "kiosk")
+    steps = [("firstselect", "item", "selected", "min"), ("firstcart", "insight", "itemaddedtocart", "min"), ("sizechosen", "insight", "combosizeselected", "min")]
+    timing = session_milestones(kiosk, steps)
+    return timing.select("ordersessionid", F.abs(seconds_between("firstselect", "firstcart")).alias("selecttocart"), F.col("sizechosen").isNotNull().alias("upgrade"))
+
+
+def item_fact(lines: DataFrame, choices: DataFrame) -> DataFrame:
+    """Order lines with their flags and select-to-cart time."""
+    # Orders without a session get a key of their own, so that they do not meet in one task.
+    session = F.coalesce("ordersessionid", F.concat(F.lit("none-"), "transactionheaderid"))
+    joined = lines.withColumn("ordersessionid", session).join(choices, "ordersessionid", "left").drop("ordersessionid")
+    upgrade = F.coalesce("upgrade", F.lit(False)) & (F.col("itemtype") != "item")
+    return joined.withColumn("upgrade", upgrade).withColumn("asis", ~F.col("customize") & ~F.col("upgrade"))
+
+
 def transaction_items(spark: SparkSession, root: str) -> DataFrame:
     """Items, combos and combo components in one line fact.
 
     Flags per line: ``customize`` when a non-default option was chosen,
-    ``upgrade`` when the line came from an upsell, ``asis`` otherwise.
+    ``upgrade`` when the line belongs to a combo and its session chose a combo size, ``asis`` otherwise.
     ``selecttocart`` is the seconds from the session's first item selection
     to its first add-to-cart, shared by all lines of the order.
     """
     t = Tables(spark, root)
-    lines = order_lines(placed_orders(t.order_docs()))
-    timing = session_milestones(
-        t.kiosk_events().filter(F.lower("module") == "kiosk"),
-        [("firstselect", "item", "selected", "min"), ("firstcart", "insight", "itemaddedtocart", "min")],
-    ).withColumn("selecttocart", F.abs(seconds_between("firstselect", "firstcart")))
-    lines = lines.join(timing.select("ordersessionid", "selecttocart"), "ordersessionid", "left")
-    return lines.withColumn("asis", ~F.col("customize") & ~F.col("upgrade")).drop("ordersessionid")
+    return item_fact(order_lines(placed_orders(t.order_docs())), session_choices(t.kiosk_events()))
 
 
-def payments_fact(docs: DataFrame) -> DataFrame:
+def payments_fact(docs: DataFrame, *keep: Column) -> DataFrame:
     placed = docs.filter(F.col("type") == PLACED)
     p = placed.select("id", "locationId", "_ts", F.posexplode("paymentDetails").alias("pos", "p")).filter(F.col("p.transactionId").isNotNull())
     latest = latest_per_key(p, [F.col("p.transactionId")], [F.col("_ts").desc(), F.col("id").desc(), F.col("pos").asc()])
@@ -233,6 +237,7 @@ def payments_fact(docs: DataFrame) -> DataFrame:
         F.col("p.paymentMethod").alias("paymentmethod"),
         F.col("p.status").alias("status"),
         F.col("p.amount").alias("amount"),
+        *keep,
     )
 
 
@@ -287,10 +292,10 @@ def apply_refunds(spark: SparkSession, root: str) -> DataFrame:
     return refund_status(Tables(spark, root).order_docs())
 
 
-def item_modifier_fact(docs: DataFrame) -> DataFrame:
+def item_modifier_fact(docs: DataFrame, *also: str) -> DataFrame:
     h = placed_orders(docs, by_location=False)
-    x = h.select("id", "locationId", F.posexplode("items").alias("ip", "i")).filter(F.col("i.orderItemId").isNotNull())
-    x = x.select("id", "locationId", "ip", F.col("i.orderItemId").alias("orderitemid"), F.posexplode("i.options").alias("op", "o"))
+    x = h.select("id", "locationId", *also, F.posexplode("items").alias("ip", "i")).filter(F.col("i.orderItemId").isNotNull())
+    x = x.select("id", "locationId", *also, "ip", F.col("i.orderItemId").alias("orderitemid"), F.posexplode("i.options").alias("op", "o"))
     x = x.filter(F.col("o.modifierId").isNotNull())
     keys = ["id", "orderitemid", F.col("o.modifierGroupId"), F.col("o.modifierId")]
     x = latest_per_key(x, keys, [F.col("ip").asc(), F.col("op").asc()])
@@ -304,6 +309,7 @@ def item_modifier_fact(docs: DataFrame) -> DataFrame:
         F.col("o.freeQuantity").alias("freequantity"),
         F.col("o.price").alias("price"),
         F.col("o.totalPrice").alias("totalprice"),
+        *also,
     )
 
 

@@ -69,10 +69,9 @@ def test_split_and_repeated_loads_store_the_same_lines_and_recommendations(spark
         loads.store_order_facts(spark, part, split)
     found = [sorted(map(str, loads.stored_recommendations(spark, w).collect())) for w in (whole, split)]
     assert found[0] and found[0] == found[1]
-    lines = [spark.read.parquet(f"{w}/transaction_item") for w in (whole, split)]
+    lines = [loads.stored_orders(spark, w, "transaction_item") for w in (whole, split)]
     assert {r.itemtype for r in lines[0].select("itemtype").distinct().collect()} == {"item", "combo", "combocomponent"}
-    keys = loads.ORDER_FACT_KEYS["transaction_item"]
-    assert lines[0].select(keys).exceptAll(lines[1].select(keys)).isEmpty()
+    assert lines[0].exceptAll(lines[1]).isEmpty() and lines[1].exceptAll(lines[0]).isEmpty()
 
 
 def test_a_converted_recommendation_stays_as_it_is(spark):

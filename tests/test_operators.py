@@ -132,24 +132,18 @@ def test_merges_match_null_key_parts(spark):
     assert sorted(r.action for r in merged.collect()) == ["insert", "update", "update"]
 
 
-def test_ui_names_append_only_with_keys(spark):
-    import datetime as dt
-
-    from kiosklake.plans.event_facts import append_ui_names, resolve_ui_keys
-
-    t0 = dt.datetime(2025, 1, 1)
-    stored = spark.createDataFrame([("view", "Menu", t0, 1), ("element", "Menu/Add", t0, 2)], "kind string, name string, firstseen timestamp, uikey long")
-    found = spark.createDataFrame(
-        [("view", "Menu", t0), ("view", "Cart", dt.datetime(2025, 1, 2)), ("element", "Cart/None", dt.datetime(2025, 1, 3))],
-        "kind string, name string, firstseen timestamp",
-    )
-    dim = append_ui_names(stored, found)
-    assert sorted((r.name, r.uikey) for r in dim.collect()) == [("Cart", 3), ("Cart/None", 4), ("Menu", 1), ("Menu/Add", 2)]
-    again = append_ui_names(dim, found)
-    assert again.count() == 4
-    beh = spark.createDataFrame([("Cart", "None"), ("Menu", "Add"), (None, None)], "view string, element string")
-    got = sorted(((r.view, r.viewkey, r.elementkey) for r in resolve_ui_keys(beh, dim).collect()), key=str)
-    assert got == sorted([("Cart", 3, 4), ("Menu", 1, 2), (None, None, None)], key=str)
+def test_names_keep_their_keys_and_new_ones_get_the_next(spark, tmp_path):
+    from kiosklake.plans.stored_facts import lasting_keys
+
+    def named(*found):
+        return spark.createDataFrame(found, "element string, sourceelementid string")
+
+    path = str(tmp_path / "names")
+    first = {tuple(r)[:2]: r.elementkey for r in lasting_keys(spark, path, named(("Menu", "1"), ("Add", None)), "elementkey").collect()}
+    assert sorted(first.values()) == [1, 2]
+    second = {tuple(r)[:2]: r.elementkey for r in lasting_keys(spark, path, named(("Add", None), ("add", "1"), ("Menu", "2"), ("Menu", "2")), "elementkey").collect()}
+    assert first.items() < second.items() and sorted(second.values()) == [1, 2, 3, 4]
+    assert lasting_keys(spark, path, named(("Menu", "1")), "elementkey").count() == 4
 
 
 def test_replace_scope_swaps_only_the_organisation(spark):
