@@ -43,7 +43,7 @@ _PARTS, _ENDS = (np.isin(np.arange(256), np.frombuffer(marks, np.uint8)) for mar
 
 
 def number_words(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
-    """The distinct words of all texts, and the number of the word at every place; -1 where a piece of text ends.
+    """The distinct words of all texts in order, and the number of the word at every place; -1 where a piece of text ends.
 
     A to Z are lower-cased.  Pieces end at ``. , ; : ! ?`` and line ends; words are parted by spaces and tabs.
     """
@@ -55,8 +55,11 @@ def number_words(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
     ended = np.cumsum(_ENDS[data])[starts]
     shift = np.cumsum(np.diff(ended, prepend=0) > 0)
     at = np.full(len(starts) + (int(shift[-1]) if len(shift) else 0), -1, np.int64)
-    at[np.arange(len(starts)) + shift] = found.indices.to_numpy()
-    return found.dictionary, at
+    order = pc.sort_indices(found.dictionary)
+    numbers = np.empty(len(order), np.int64)
+    numbers[order.to_numpy()] = np.arange(len(order))
+    at[np.arange(len(starts)) + shift] = numbers[found.indices.to_numpy()]
+    return found.dictionary.take(order), at
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
@@ -78,7 +81,7 @@ def count_stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, hot:
 
     ``frequent`` is the filter of phrases of ``size`` words; an entry is counted if its prefix and its last ``size`` words
     pass.  ``hot`` tells into how many parts the stripes of very common prefixes are cut.  The empty prefix is followed by
-    every word, and by NULL as often as there are words.
+    every word, and by the empty word as often as there are words.
     """
     filters = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -118,18 +121,18 @@ def count_stripes(docs: DataFrame, size: int, frequent: np.ndarray | None, hot:
                 pa.array([lang] * len(of)),
                 names.take(pa.array(of)),
                 pa.array(part[order][edges[:-1]], pa.int32()),
-                pa.ListArray.from_arrays(offsets, words.take(pa.array(follower[order]))),
-                pa.ListArray.from_arrays(offsets, pa.array(times[order])),
+                pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(follower[order]))), " "),
+                pa.ListArray.from_arrays(offsets, pa.array(times[order], pa.int32())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "part", "next", "times"])
             if size == 0:
-                total = [pa.array([x], t) for x, t in zip((lang, "", 0, [None], [len(start)]), (c.type for c in columns), strict=True)]
+                total = [pa.array([x], t) for x, t in zip((lang, "", 0, "", [len(start)]), (c.type for c in columns), strict=True)]
                 yield pa.RecordBatch.from_arrays(total, ["lang", "prefix", "part", "next", "times"])
 
     texts = docs.filter(F.col("text") != "").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    made = texts.mapInArrow(stripes, "lang string, prefix string, part int, next array<string>, times array<long>")
-    # Stripes travel whole; equal ones meet and are added up where they arrive.
-    met = made.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "times")))
+    made = texts.mapInArrow(stripes, "lang string, prefix string, part int, next string, times array<int>")
+    # Stripes travel whole, their words in order and as one text, which packs well; equal ones meet and are added up where they arrive.
+    met = made.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("next", " ").alias("next"), "times")))
     return met.groupBy("lang", "prefix", "part", "next").agg(F.sum("times").alias("times")).drop("part")
 
 
@@ -159,11 +162,11 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, part_percent: int = 80, b
     scores are ranked by ``a``, then by the phrase's bytes.  Of ``docs``, only lang and text are read.
     """
     ship_package(docs.sparkSession)
-    merged = cut_lineage(count_stripes(docs, 0, None, {}).filter((F.col("times") >= min_count) | F.col("next").isNull()))
-    words = merged.filter("next is null").select("lang", F.col("times").alias("n"))
+    merged = cut_lineage(count_stripes(docs, 0, None, {}).filter((F.col("times") >= min_count) | (F.col("next") == "")))
+    words = merged.filter("next = ''").select("lang", F.col("times").alias("n"))
     # lefts[k] and rights[k] count the parts that a cut after k + 1 words makes.
     none = F.array().cast("array<bigint>")
-    level = merged.filter("next is not null").select("lang", F.col("next").alias("phrase"), F.col("times").alias("a"), none.alias("lefts"), none.alias("rights"))
+    level = merged.filter("next <> ''").select("lang", F.col("next").alias("phrase"), F.col("times").alias("a"), none.alias("lefts"), none.alias("rights"))
     total = words.agg(F.sum("n")).first()[0] or 0
     levels = []
     for size in range(1, MOST_WORDS):
