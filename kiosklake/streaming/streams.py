@@ -4,12 +4,12 @@
   across restarts (file source + checkpoint + idempotent Parquet sink).
 * ``dedup_device_events``: drops redelivered device events within a
   lateness bound (``dropDuplicatesWithinWatermark``).
-* ``hourly_peaks_stream``: tumbling one-hour CPU and memory peaks, updated
-  as late readings arrive (no reading is dropped).
+* ``hourly_peaks_stream``: tumbling one-hour CPU and memory peaks; late
+  readings are combined on reading, so no state is kept and none is dropped.
 * ``session_milestones_stream``: session milestones per token across hour
   boundaries with 10 minutes of lateness (session windows).
-* ``merge_milestones_stream``: per micro-batch, merge milestones into the
-  stored table so late events fill gaps but never overwrite stored values.
+* ``merge_milestones_stream``: per micro-batch, add milestones to the
+  stored table; late events fill gaps but never replace stored values.
 
 Every query runs with ``trigger(availableNow=True)`` so a scheduled run
 processes what has landed and stops; state lives in the checkpoint.
@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiosklake.functions.columns import decimal_text, is_blank, session_key
-from kiosklake.functions.times import date_id, iso_utc, utc_ntz
-from kiosklake.operators.keys import latest_per_key
+from kiosklake.functions.columns import is_blank, session_key
+from kiosklake.functions.times import iso_utc
+from kiosklake.plans.devices import readings_peaks
 from kiosklake.sources.schemas import DEVICE_READING, KIOSK_EVENT
+from kiosklake.sources.stored import MergedTable
 
 
 def _run(query) -> None:
@@ -77,44 +78,35 @@ def dedup_device_events(
     _run(q)
 
 
+def stored_peaks(spark: SparkSession, sink: str) -> MergedTable:
+    """Hourly peaks per device: the higher of all stored readings counts."""
+    keys = ["deviceid", "locationid", "dateid"]
+    return MergedTable(spark, sink, lambda rows: rows.groupBy(*keys).agg(F.max("cpu").alias("cpu"), F.max("memory").alias("memory")))
+
+
 def hourly_peaks_stream(spark: SparkSession, path: str, checkpoint: str, sink: str, max_files: int = 100) -> None:
-    """Tumbling one-hour peaks per device; each micro-batch's updated hours land in ``sink``.
+    """Tumbling one-hour peaks per device, added to ``sink`` by each micro-batch.
 
-    Without a watermark no reading is late, so the final result equals the
-    batch computation.  Each batch writes its updated rows to its own
-    folder (replays rewrite the same folder); ``latest_peaks`` reads the
-    newest row per hour.
+    A micro-batch stores the peaks of its own readings and the stream keeps no state, however late readings are; they are
+    combined when the table is read.  A replayed batch adds the same peaks again, which changes nothing.
     """
-    r = spark.readStream.schema(DEVICE_READING).option("maxFilesPerTrigger", max_files).json(path)
-    r = r.filter(F.col("serialnumber").isNotNull() & (F.col("serialnumber") != "no-serial")).withColumn("v", decimal_text("value"))
-    r = r.filter(F.col("v").isNotNull())
-
-    def peak(metric: str) -> Column:
-        return F.max(F.when(F.col("metric") == metric, F.struct("v", "readingtime")))
-
-    agg = r.groupBy("deviceid", "locationid", F.window("readingtime", "1 hour").alias("w")).agg(peak("CpuUsage").alias("c"), peak("MemoryUsage").alias("m"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "deviceid",
-            "locationid",
-            date_id(utc_ntz(F.col("w.start"))).alias("dateid"),
-            F.col("c.v").alias("cpuvalue"),
-            F.col("c.readingtime").alias("cputime"),
-            F.col("m.v").alias("memoryvalue"),
-            F.col("m.readingtime").alias("memorytime"),
-            F.lit(batch_id).cast("long").alias("batch"),
-        )
-        out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
-
-    q = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    readings = spark.readStream.schema(DEVICE_READING).option("maxFilesPerTrigger", max_files).json(path)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        peaks = readings_peaks(batch)
+        both = [F.when(F.col(f"{p}value").isNotNull(), F.struct(F.col(f"{p}value").alias("value"), F.col(f"{p}time").alias("time"))).alias(p) for p in ("cpu", "memory")]
+        table = stored_peaks(spark, sink)
+        table.add(peaks.select("deviceid", "locationid", "dateid", *both))
+        table.compact()
+
+    q = readings.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 
 def latest_peaks(spark: SparkSession, sink: str) -> DataFrame:
-    """Current peaks: for each device hour, the row of the newest batch."""
-    rows = spark.read.parquet(sink)
-    return latest_per_key(rows, ["deviceid", "locationid", "dateid"], [F.col("batch").desc()]).drop("batch")
+    """Current peaks of every device and hour."""
+    parts = [F.col(f"{p}.{part}").alias(f"{p}{part}") for p in ("cpu", "memory") for part in ("value", "time")]
+    return stored_peaks(spark, sink).read().select("deviceid", "locationid", "dateid", *parts)
 
 
 # Milestones merged per micro-batch: column, lower-case category/type, first or last.
@@ -150,71 +142,43 @@ def batch_milestones(events: DataFrame, folder: Column, milestones=MERGED_MILEST
     return merged.select("location", "token", "device", *cols)
 
 
-def merge_milestones(stored: DataFrame, incoming: DataFrame, milestones=MERGED_MILESTONES) -> DataFrame:
-    """Stored values are kept; missing ones are filled from the earliest load.
+def settle_milestones(rows: DataFrame, milestones=MERGED_MILESTONES) -> DataFrame:
+    """One row per key from any number of stored ones: values are kept, missing ones filled from the earliest load.
 
     Each value carries its landing folder.  A value from an earlier folder
     wins; values from the same folder (a folder split over micro-batches)
-    combine as first or last time.  The merge therefore does not depend on
+    combine as first or last time.  The result therefore does not depend on
     how folders are grouped into micro-batches, and replaying a batch
     changes nothing.
     """
-    keys = ["location", "token", "device"]
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns], F.lit(True).alias("_s"))
-    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns], F.lit(True).alias("_i"))
-    # Key parts may be NULL (a session without a device), so keys match null-safely.
-    cond = [F.col(f"s_{k}").eqNullSafe(F.col(f"i_{k}")) for k in keys]
-    j = s.join(i, cond, "full_outer")
-    j = j.select(*[F.when(F.col("_s").isNotNull(), F.col(f"s_{k}")).otherwise(F.col(f"i_{k}")).alias(k) for k in keys], "*")
-    cols = []
+    found = []
     for name, _, _, how in milestones:
-        sv, sf, iv, inf = F.col(f"s_{name}"), F.col(f"s_{name}_from"), F.col(f"i_{name}"), F.col(f"i_{name}_from")
-        combined = F.least(sv, iv) if how == "min" else F.greatest(sv, iv)
-        value = F.when(sv.isNull(), iv).when(iv.isNull(), sv).when(inf < sf, iv).when(inf == sf, combined).otherwise(sv)
-        source = F.when(sv.isNull(), inf).when(iv.isNull(), sf).when(inf < sf, inf).otherwise(sf)
-        cols += [value.alias(name), source.alias(f"{name}_from")]
-    return j.select(*keys, *cols)
+        # The smallest pair is the earliest folder with its first or, by the turned sign, its last time.
+        time = F.unix_micros(name) * (1 if how == "min" else -1)
+        found.append(F.min(F.when(F.col(name).isNotNull(), F.struct(F.col(f"{name}_from").alias("f"), time.alias("t")))).alias(name))
+    merged = rows.groupBy("location", "token", "device").agg(*found)
+    columns = []
+    for name, _, _, how in milestones:
+        columns += [F.timestamp_micros(F.col(f"{name}.t") * (1 if how == "min" else -1)).alias(name), F.col(f"{name}.f").alias(f"{name}_from")]
+    return merged.select("location", "token", "device", *columns)
 
 
 def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, table: str, max_files: int = 100) -> None:
-    """Merge each micro-batch's milestones into the stored table at ``table``.
-
-    Version ``v=<batch>`` of the table is written from the newest earlier
-    version plus the batch, so a replayed batch rewrites its own version
-    with the same rows.
-    """
+    """Add each micro-batch's milestones to the stored table at ``table``; stored rows are neither read nor rewritten."""
     src = event_stream(spark, path, max_files).withColumn("_path", F.col("_metadata.file_path"))
-    base = table.rstrip("/")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch_milestones(batch, F.regexp_extract("_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})", 1))
-        prior = _latest_version(spark, base, batch_id)
-        merged = incoming if prior is None else merge_milestones(prior, incoming)
-        merged.write.mode("overwrite").parquet(f"{base}/v={batch_id}")
+        stored = MergedTable(spark, table, settle_milestones)
+        stored.add(batch_milestones(batch, F.regexp_extract("_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})", 1)))
+        stored.compact()
 
     q = src.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 
-def _latest_version(spark: SparkSession, base: str, before: int) -> DataFrame | None:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(path) if st.getPath().getName().startswith("v=")]
-    older = [v for v in versions if v < before]
-    if not older:
-        return None
-    return spark.read.parquet(f"{base}/v={max(older)}")
-
-
 def stored_milestones(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of the merged milestone table (without source folders)."""
-    v = _latest_version(spark, table.rstrip("/"), 1 << 62)
-    if v is None:
-        raise FileNotFoundError(table)
-    return v.select("location", "token", "device", *[name for name, *_ in MERGED_MILESTONES])
+    """The merged milestones (without source folders)."""
+    return MergedTable(spark, table, settle_milestones).read().select("location", "token", "device", *[name for name, *_ in MERGED_MILESTONES])
 
 
 def session_milestones_stream(

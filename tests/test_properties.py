@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from kiosklake.operators.keys import latest_per_key
-from kiosklake.streaming.streams import batch_milestones, merge_milestones
+from kiosklake.streaming.streams import batch_milestones, settle_milestones
 
 EVENT_DDL = "location string, token string, device string, module string, category string, type string, instant string, folder string"
 
@@ -30,7 +30,7 @@ def merged_in_batches(spark, rows, groups):
     for group in groups:
         part = spark.createDataFrame([r for r in rows if r[-1] in group], EVENT_DDL)
         incoming = batch_milestones(part, F.col("folder"))
-        stored = incoming if stored is None else merge_milestones(stored, incoming)
+        stored = incoming if stored is None else settle_milestones(stored.unionByName(incoming))
     return stored
 
 
