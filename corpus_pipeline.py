@@ -2,11 +2,13 @@
 
 Every stage takes (spark, docs, tables_root) and returns a DataFrame; its result is written as Parquet in the shared
 folder and read again as the next stage's documents.  All stages but the last keep the columns of ``documents``.
+
+Rows without text or with an empty one go with the quality rules, exactly repeated rows stay once, and of a passage that many
+documents share one place stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -18,6 +20,10 @@ from kiosklake.llm.tokens import tokenizer_file
 from kiosklake.session import checkpoint_dir
 
 
+#: Length from which a repeated passage is cut; fifty words of any of the languages are longer.
+PASSAGE_BYTES = 240
+
+
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` with the new ``text``; documents that lost all their text go."""
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -41,8 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too."""
-    return _with_text(matches.remove_repeats(docs), docs)
+    """Cut passages of about 40 words or more that an earlier document, or an earlier place of the same one, has too."""
+    return _with_text(matches.remove_repeats(docs, PASSAGE_BYTES, keep_first=True), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -61,7 +67,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to ``documents``; the result is the last stage's."""
-    folder = f"{checkpoint_dir(spark) or tempfile.mkdtemp(prefix='pipeline-')}/pipeline-{uuid.uuid4().hex}"
+    if not checkpoint_dir(spark):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+    folder = f"{checkpoint_dir(spark)}/pipeline-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")

@@ -14,12 +14,15 @@ import numpy as np
 
 #: Symbols that the first sorting key holds, at 9 bits each.
 _KEY = 6
-#: Prefix length whose order is kept to measure matches; only longer matches are reported.
-MEASURE = _KEY << 6
 
 
-def sort_suffixes(symbols: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the order of their suffixes, group by group, and a number for each place's first ``MEASURE`` symbols.
+def measure_of(length: int) -> int:
+    """The longest prefix within ``length`` whose order comes up while suffixes are sorted; it is over half of ``length``."""
+    return _KEY << (length // _KEY).bit_length() - 1
+
+
+def sort_suffixes(symbols: np.ndarray, ends: np.ndarray, groups: np.ndarray, measure: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of their suffixes, group by group, and a number for each place's first ``measure`` symbols.
 
     Every text ends in a 0 at ``ends``; these differ from each other and are sorted by place.
     """
@@ -40,7 +43,7 @@ def sort_suffixes(symbols: np.ndarray, ends: np.ndarray, groups: np.ndarray) ->
     open_slots = np.flatnonzero(~(new[:-1] & new[1:]))
     depth, measured = _KEY, None
     while len(open_slots):
-        if depth == MEASURE:
+        if depth == measure:
             measured = rank.copy()
         places = order[open_slots]
         key = rank[places] << 32 | rank[places + depth]
@@ -55,18 +58,19 @@ def sort_suffixes(symbols: np.ndarray, ends: np.ndarray, groups: np.ndarray) ->
     return order, rank if measured is None else measured
 
 
-def repeated_runs(texts: Sequence[bytes], groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_runs(texts: Sequence[bytes], groups: np.ndarray, length: int, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, start and stop of every maximal run of bytes that repeated strings of ``length`` bytes cover.
 
-    A string is repeated if it also starts at another place of a text of the same group.  ``groups`` ascend, and
-    ``length`` is at least ``MEASURE``.
+    A string is repeated if it also starts at another place of a text of the same group; with ``keep_first``, only if it
+    does so earlier, in an earlier text or further ahead in its own.  ``groups`` ascend, and ``length`` is at least 6.
     """
+    measure = measure_of(length)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     stops = np.cumsum(sizes)
     symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int16) + 1
     symbols[stops - 1] = 0
     ends = np.repeat(stops - 1, sizes)
-    order, measured = sort_suffixes(symbols, ends, np.repeat(groups, sizes))
+    order, measured = sort_suffixes(symbols, ends, np.repeat(groups, sizes), measure)
 
     before = symbols[order - 1]
     heads = 1 + np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 0))
@@ -80,20 +84,24 @@ def repeated_runs(texts: Sequence[bytes], groups: np.ndarray, length: int) -> tu
         shift[same] += by
         return bool(same.any())
 
-    while step(MEASURE):
+    while step(measure):
         pass
-    for bit in reversed(range(MEASURE.bit_length())):
+    for bit in reversed(range(measure.bit_length())):
         step(1 << bit)
 
     # Where the match of each place ends: never before the end of the match to its left.
     reach = np.zeros(len(symbols), np.int64)
     for sampled in (tails, heads):
-        np.maximum.at(reach, sampled, sampled + shift + MEASURE)
+        np.maximum.at(reach, sampled, sampled + shift + measure)
     reach = np.maximum.accumulate(reach)
     starts = np.flatnonzero(reach - np.arange(len(reach)) >= length)
+    if keep_first:
+        # Two overlapping prefixes tell which strings are equal; the first of each kind stays.
+        kind = measured[starts] * len(symbols) + measured[starts + length - measure]
+        starts = np.delete(starts, np.unique(kind, return_index=True)[1])
     new = np.ones(len(starts) + 1, bool)
-    new[1:-1] = starts[1:] > reach[starts[:-1]]
-    first, last = starts[new[:-1]], reach[starts[new[1:]]]
+    new[1:-1] = starts[1:] > starts[:-1] + length
+    first, last = starts[new[:-1]], starts[new[1:]] + length
     text = np.searchsorted(stops, first, "right")
     begin = stops[text] - sizes[text]
     return text, first - begin, last - begin

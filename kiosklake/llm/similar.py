@@ -170,12 +170,13 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
         columns = [
             batch.column(0),
+            batch.column(2),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             pa.array([s[:ROUTES].view(np.int64) for s in sets], pa.list_(pa.int64())),
             pa.array([parity_bits(s, bitmap_width(len(s))).tobytes() if len(s) else None for s in sets], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "routes", "bits"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "digest", "routes", "bits"])
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,15 +195,10 @@ def _compare_sets(columns: list[np.ndarray]) -> np.ndarray:
     return link(np.fromiter(map(len, sets), np.int64, len(sets)), [parity_bits(s, bitmap_width(len(s))) for s in sets], sets)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row.
-
-    Two documents link when 100 * intersection >= 80 * union of their shingle sets; component_id is the smallest doc_id
-    reachable by links.  NULL and blank texts link with nothing.  Rows without an id have no component, and repeated rows
-    repeat; rows that share an id but not their text are told apart by text.
-    """
+def _components(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key (a hash of the text), n_shingles and component_id of every row."""
     ship_package(docs.sparkSession)
-    sketches = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, routes array<long>, bits binary"))
+    sketches = cut_lineage(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(_sketch, "doc_id long, text_key long, n_shingles long, digest binary, routes array<long>, bits binary"))
     classes = cut_lineage(
         sketches.filter("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("routes").alias("routes"), F.first("bits").alias("bits"))
     )
@@ -217,21 +213,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = in_blocks(texts.mapInArrow(_full_sets, "root long, node long, hashes binary, members long"))
     links = connected_components(_linked(sets.select("root", "i", "j", "node", "hashes"), ["root", "i", "j"], _compare_sets))
     found = classes.select("digest", "node").join(links.select("node", "root"), "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
-    return sketches.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
+    return sketches.select("doc_id", "text_key", "n_shingles", "digest").join(found, "digest", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    Two documents link when 100 * intersection >= 80 * union of their shingle sets; component_id is the smallest doc_id
+    reachable by links.  NULL and blank texts link with nothing.  Rows without an id have no component, and repeated rows
+    repeat; rows that share an id but not their text are told apart by text.
+    """
+    return _components(docs).drop("text_key")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` but for near duplicates: each component keeps the document with the smallest id.
 
-    Columns stay as they are.  Rows without id or text all stay; exactly repeated rows stay once.
+    Columns stay as they are.  Rows without id or text all stay; exactly repeated rows stay once.  Rows that share an id
+    but not their text are told apart; if they are near duplicates of each other, one of them stays.
     """
-    found = near_duplicates(docs)
-    gone = found.filter("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    found = _components(docs).filter("n_shingles > 0 and doc_id is not null")
+    key = ["doc_id", "text_key"]
+    others = found.filter("doc_id <> component_id").select(*key)
+    rows = found.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("text_key").alias("first")).filter("n > 1")
+    again = found.filter("doc_id = component_id").join(rows, "doc_id")
+    gone = others.union(again.filter("text_key <> first").select(*key)).distinct()
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    left = keyed.join(gone, (keyed["id"] == gone["doc_id"]) & (keyed["key"] == gone["text_key"]), "left_anti")
+    repeated = rows.select(F.col("doc_id").alias("id"), F.col("first").alias("key"))
+    once = left.join(repeated, ["id", "key"], "left_semi").dropDuplicates(["id", "key"])
+    return left.join(repeated, ["id", "key"], "left_anti").select("row").union(once.select("row")).select("row.*")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

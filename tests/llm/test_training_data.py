@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiosklake.llm import chat, html, lexicon, lines, matches, pack, quality, search, similar, toxicity
@@ -240,6 +241,37 @@ def test_repeated_passages(docs, texts, nothing):
     assert matches.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_stay_in_their_first_place(spark, texts, nothing):
+    passage = prose(50, 51)
+    rows = [(i, t, "x") for i, t in texts if i is not None and i != 4] + [(20 + i, f"{prose(60 + i, 30 + i)} {passage} {prose(90 + i, 40)}", "x") for i in range(40)]
+    rows += [(5, f"{passage} own", "x"), (80, passage, "x")]
+    seen, wanted = set(), Counter()
+    for i, t, _ in sorted(rows, key=lambda r: (r[0], spark_hash(spark, r[1]))):
+        data = (t or "").encode()
+        gone = np.zeros(len(data), bool)
+        for k in range(len(data) - 239):
+            if data[k : k + 240] in seen:
+                gone[k : k + 240] = True
+            seen.add(data[k : k + 240])
+        wanted[i, int(gone.sum()), hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest()] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(4)
+    found = matches.remove_repeats(docs, 240, keep_first=True).select("doc.doc_id", "n_removed", "kept_sha256", "text").collect()
+    assert Counter((r.doc_id, r.n_removed, r.kept_sha256) for r in found) == wanted
+    assert sum(passage in (r.text or "") for r in found) == 1
+    assert matches.remove_repeats(nothing, 240, keep_first=True).count() == 0
+
+
+def spark_hash(spark, text):
+    return spark.range(1).select(F.xxhash64(F.lit(text))).first()[0]
+
+
+def test_texts_with_a_shared_id_are_told_apart(spark):
+    rows = [(1, prose(1, 80)), (5, prose(1, 80)), (5, prose(2, 80)), (7, prose(3, 80)), (7, prose(3, 80) + " more"), (8, prose(4, 80)), (8, prose(4, 80)), (9, None), (9, None), (None, "a"), (None, "a")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.doc_id for r in kept) == {1: 1, 5: 1, 7: 1, 8: 1, 9: 2, None: 2}
+    assert [r.text for r in kept if r.doc_id == 5] == [prose(2, 80)]
+
+
 def test_toxicity_on_texts_held_out(spark, nothing):
     rng = random.Random(2)
     rows = [(i, prose(i, 40) + (" idiot zzq" + rng.choice("abc") if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
