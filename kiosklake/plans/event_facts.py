@@ -20,7 +20,11 @@ from kiosklake.sources.tables import Tables
 
 
 def valid_json(c) -> Column:
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c).isNotNull()
+    """True when the whole text is one JSON value; keys may repeat."""
+    # The value stands before a known field, which is reached only if the text is one value and nothing else.
+    text = F.concat(F.lit('{"value":'), F.col(c) if isinstance(c, str) else c, F.lit(',"end":0}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, "struct<value:string,end:int>", strict)["end"].isNotNull()
 
 
 def json_field(c, path: str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiosklake.functions.columns import not_true
 from kiosklake.functions.times import iso_date, iso_weekday, iso_year
 from kiosklake.operators.keys import latest_per_key
 from kiosklake.plans.common import owner_org, placed_orders, with_local_time
@@ -18,6 +19,7 @@ from kiosklake.plans.event_facts import item_ratings
 from kiosklake.plans.order_facts import labelled_options
 from kiosklake.plans.silver import latest_weather_days
 from kiosklake.operators.flatten import hourly_weather
+from kiosklake.sources.stored import MergedTable, newest_group, replace_partitions
 from kiosklake.sources.tables import Tables
 
 
@@ -49,33 +51,54 @@ def refresh_from_date(target: DataFrame, fresh: DataFrame, date_col: str) -> Dat
     return target.filter(F.col(date_col) < F.lit(last)).unionByName(fresh.filter((F.col(date_col) >= F.lit(last)) | F.col(date_col).isNull()))
 
 
-def ml_transactions_from(docs: DataFrame, orgs: DataFrame, days: DataFrame) -> DataFrame:
-    orders = with_local_time(placed_orders(docs, exclude_test=True), orgs)
-    lines = orders.select(
+def transaction_lines(orders: DataFrame, orgs: DataFrame, *also: str) -> DataFrame:
+    """The item lines of placed orders with their local time and the columns named ``also``."""
+    return with_local_time(orders, orgs).select(
         F.col("id").alias("transactionheaderid"),
         F.col("locationId").alias("locationid"),
         "orderlocal",
+        *also,
         F.explode("items").alias("i"),
-    )
+    ).select("transactionheaderid", "locationid", "orderlocal", *also, F.col("i.orderItemId").alias("orderitemid"), F.col("i.menuItemId").alias("itemid"), "i.quantity", F.col("i.totalPrice").alias("totalprice"))
+
+
+def with_weather(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Feature rows of item lines: local date parts and the weather of that hour."""
     w = weather_hours(days).select(
         F.col("locationid").alias("_wl"), F.col("weatherdate").alias("_wd"), F.col("hour").alias("_wh"), "temperature", "humidity", "condition"
     )
     cond = (F.col("locationid") == F.col("_wl")) & (F.to_date("orderlocal") == F.col("_wd")) & (F.hour("orderlocal") == F.col("_wh"))
-    j = lines.join(w, cond, "left")
-    return j.select(
-        "transactionheaderid",
-        F.col("i.orderItemId").alias("orderitemid"),
-        "locationid",
-        F.col("i.menuItemId").alias("itemid"),
-        F.col("i.quantity").alias("quantity"),
-        F.col("i.totalPrice").alias("totalprice"),
-        *date_parts(F.col("orderlocal")),
-        "temperature",
-        "humidity",
-        "condition",
+    return lines.join(w, cond, "left").select(
+        "transactionheaderid", "orderitemid", "locationid", "itemid", "quantity", "totalprice", *date_parts(F.col("orderlocal")), "temperature", "humidity", "condition"
     )
 
 
+def ml_transactions_from(docs: DataFrame, orgs: DataFrame, days: DataFrame) -> DataFrame:
+    return with_weather(transaction_lines(placed_orders(docs, exclude_test=True), orgs), days)
+
+
+def stored_lines(spark: SparkSession, path: str) -> MergedTable:
+    """Item lines of all orders stored so far; an order's lines are those of its newest version."""
+    return MergedTable(spark, path, newest_group(["locationid", "transactionheaderid"], F.col("arrived").desc()))
+
+
+def add_transactions(spark: SparkSession, path: str, docs: DataFrame, orgs: DataFrame) -> None:
+    """Restate the stored item lines of the orders in a batch of documents; earlier documents are not read."""
+    orders = placed_orders(docs.withColumn("arrived", F.col("_ts")))
+    # A version that is a test or has no items leaves a marker row, so that the lines of earlier versions go.
+    markers = orders.select(F.col("id").alias("transactionheaderid"), F.col("locationId").alias("locationid"), "arrived")
+    lines = transaction_lines(orders.filter(not_true("isTestOrder")), orgs, "arrived")
+    numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy(*lines.columns).orderBy(F.lit(0))))
+    table = stored_lines(spark, path)
+    table.add(numbered.withColumn("isline", F.lit(True)).unionByName(markers, allowMissingColumns=True))
+    table.compact()
+
+
+def stored_transactions(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """The transaction features of all stored orders, with the weather as it is known now."""
+    return with_weather(stored_lines(spark, path).read().filter("isline"), days)
+
+
 def ml_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One feature row per placed order item line with local date parts and weather."""
     t = Tables(spark, root)
@@ -210,6 +233,12 @@ def modifier_mapping_at(menu: DataFrame, mods: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def replace_mapping(spark: SparkSession, path: str, organization: str, links: DataFrame, menu: DataFrame, mods: DataFrame) -> None:
+    """Write the modifier mapping of one organisation in place of its stored one; others keep their files."""
+    rows = modifier_mapping_for(spark.createDataFrame([(organization,)], "organizationid string"), links, menu, mods)
+    replace_partitions(rows.withColumn("organizationid", F.lit(organization)), path, ["organizationid"])
+
+
 def ml_modifier_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Modifier mapping features for every location of the largest organisation."""
     t = Tables(spark, root)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiosklake.functions.columns import not_true
-from kiosklake.functions.times import iso_date
+from kiosklake.functions.times import iso_date, iso_year
 from kiosklake.operators import state
 from kiosklake.operators.keys import insert_missing, latest_per_key
 from kiosklake.plans.common import PLACED
+from kiosklake.sources.stored import path_exists, replace_partitions
 from kiosklake.sources.tables import Tables
 
 
@@ -99,12 +100,18 @@ def daily_order_counts(docs: DataFrame) -> DataFrame:
     return placed.groupBy(F.col("locationId").alias("locationid"), "businessdate").agg(F.countDistinct("id").alias("orders"))
 
 
-def refresh_week(target: DataFrame, fresh: DataFrame, iso_year: int, week: int) -> DataFrame:
-    """Replace one ISO week of a daily table; an empty target means a full load."""
-    if target.isEmpty():
-        return fresh.withColumn("fromfresh", F.lit(True))
-    in_week = state.iso_week_of(F.col("businessdate"), iso_year, week)
-    return state.replace_slice(target, fresh, in_week)
+def store_week(spark: SparkSession, path: str, counts: DataFrame, iso_year_: int, week: int) -> DataFrame:
+    """Write one ISO week of daily ``counts`` in place of the stored one; a table that is not there yet is loaded in full.
+
+    Files of other weeks stay as they are.  Returns the stored table, ``fromfresh`` telling the rows of the last refresh
+    that touched their week.
+    """
+    parts = {"yyyy": iso_year("businessdate"), "ww": F.weekofyear("businessdate")}
+    fresh = counts.withColumns(parts | {"fromfresh": F.lit(path_exists(spark, path))})
+    if path_exists(spark, path):
+        fresh = fresh.filter((F.col("yyyy") == iso_year_) & (F.col("ww") == week))
+    replace_partitions(fresh, path, list(parts))
+    return spark.read.parquet(path).drop(*parts)
 
 
 def replace_scope(target: DataFrame, fresh: DataFrame, links: DataFrame, scope_id: str, loc_col: str = "locationid") -> DataFrame:

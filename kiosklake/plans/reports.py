@@ -263,20 +263,23 @@ def sales_report(spark: SparkSession, root: str, start: str = "2024-12-01", end:
     """Organisation sales over business dates ``[start, end]``.
 
     Count, sales, mean ticket, guests (sum of ``guestCount``), sales per
-    guest and guests per order per owning organisation.  Loyalty outputs
-    are reported as 0, as the operational report does.
+    guest and guests per order per owning organisation, and the orders and
+    sales of loyalty customers among them.
     """
     t = Tables(spark, root)
     orders = placed_orders(t.order_docs(), exclude_test=True).withColumn("bdate", iso_date("businessDate"))
     orders = orders.filter(F.col("bdate").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     owners = owner_org(t.org_links())
+    loyal = F.col("loyaltyUser.id").isNotNull()
     per_loc = orders.groupBy(F.col("locationId").alias("locationid")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("totals.total").cast(DEC).alias("sales"),
         F.sum(F.coalesce("guestCount", F.lit(0))).cast("long").alias("guests"),
+        F.count_if(loyal).alias("loyaltyorders"),
+        F.sum(F.when(loyal, F.coalesce("totals.total", F.lit(0))).otherwise(0)).cast(DEC).alias("loyaltysales"),
     )
     per_org = per_loc.join(owners, "locationid", "left").groupBy("organizationid").agg(
-        F.sum("orders").cast("long").alias("orders"), F.sum("sales").cast(DEC).alias("sales"), F.sum("guests").cast("long").alias("guests")
+        *[F.sum(c).cast("long").alias(c) for c in ("orders", "guests", "loyaltyorders")], *[F.sum(c).cast(DEC).alias(c) for c in ("sales", "loyaltysales")]
     )
     return per_org.select(
         "organizationid",
@@ -286,8 +289,8 @@ def sales_report(spark: SparkSession, root: str, start: str = "2024-12-01", end:
         "guests",
         F.try_divide(F.col("sales").cast("double"), F.col("guests").cast("double")).alias("salesperguest"),
         F.try_divide(F.col("guests").cast("double"), F.col("orders").cast("double")).alias("guestsperorder"),
-        F.lit(0).cast("long").alias("loyaltyorders"),
-        F.lit(0).cast(DEC).alias("loyaltysales"),
+        "loyaltyorders",
+        "loyaltysales",
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiosklake.operators import merge
-from kiosklake.plans import event_facts, loads, order_facts, stored_facts
+from kiosklake.plans import event_facts, features, incremental, loads, order_facts, stored_facts
 from kiosklake.plans.common import placed_orders
 from kiosklake.sources.stored import MergedTable, insert_by_day, newest, replace_partitions
 
@@ -200,3 +200,33 @@ def test_device_loads_in_any_portions_store_the_same_facts(spark, small, tmp_pat
     assert bag(stored_facts.kiosk_states(spark, whole, kiosks, orgs)) == bag(stored_facts.kiosk_states(spark, split, kiosks, orgs))
     for read in (stored_facts.incidents, lambda s, w: stored_facts.telemetry(s, w).read(), lambda s, w: stored_facts.notifications(s, w).read()):
         assert bag(read(spark, whole)) == bag(read(spark, split))
+
+
+def test_transactions_restated_from_later_documents_equal_a_full_build(spark, small, order_docs, tmp_path):
+    orgs, weather = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("organizations", "weather_days"))
+    path = str(tmp_path / "lines")
+    middle = order_docs.approxQuantile("_ts", [0.5], 0.0)[0]
+    for batch in (order_docs.filter(F.col("_ts") <= middle), order_docs.filter(F.col("_ts") > middle), order_docs.filter(F.col("_ts") > middle)):
+        features.add_transactions(spark, path, batch, orgs)
+    full = features.ml_transactions_from(order_docs, orgs, weather)
+    assert bag(features.stored_transactions(spark, path, weather), *full.columns) == bag(full)
+
+
+def test_a_refreshed_week_and_organisation_leave_other_files_untouched(spark, medium, tmp_path):
+    docs, links, menu, mods = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("order_docs", "org_links", "menu_entries", "modifier_entries"))
+    counts, weeks = incremental.daily_order_counts(docs), tmp_path / "weeks"
+    incremental.store_week(spark, str(weeks), counts.filter("orders > 1"), 2025, 5)
+    before = {k: v for k, v in files(weeks).items() if "yyyy=2025/ww=5/" not in k}
+    stored = incremental.store_week(spark, str(weeks), counts, 2025, 5)
+    assert before and before.items() <= files(weeks).items()
+    week = F.col("businessdate").between("2025-01-27", "2025-02-02")
+    assert bag(stored.filter("fromfresh"), *counts.columns) == bag(counts.filter(week))
+    assert bag(stored.filter("not fromfresh"), *counts.columns) == bag(counts.filter(~week & (F.col("orders") > 1)))
+
+    owners = sorted(r[0] for r in links.filter("organizationtype = 0").select("organizationid").distinct().collect())[:2]
+    mapping = tmp_path / "mapping"
+    for owner in owners:
+        features.replace_mapping(spark, str(mapping), owner, links, menu, mods)
+    before = files(mapping / f"organizationid={owners[0]}")
+    features.replace_mapping(spark, str(mapping), owners[1], links, menu.filter("locationid <> ''"), mods)
+    assert before and files(mapping / f"organizationid={owners[0]}") == before
