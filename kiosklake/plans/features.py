@@ -19,7 +19,7 @@ from kiosklake.plans.event_facts import item_ratings
 from kiosklake.plans.order_facts import labelled_options
 from kiosklake.plans.silver import latest_weather_days
 from kiosklake.operators.flatten import hourly_weather
-from kiosklake.sources.stored import MergedTable, newest_group, replace_partitions
+from kiosklake.sources.stored import MergedTable, newest_group, number_copies, replace_partitions
 from kiosklake.sources.tables import Tables
 
 
@@ -88,9 +88,8 @@ def add_transactions(spark: SparkSession, path: str, docs: DataFrame, orgs: Data
     # A version that is a test or has no items leaves a marker row, so that the lines of earlier versions go.
     markers = orders.select(F.col("id").alias("transactionheaderid"), F.col("locationId").alias("locationid"), "arrived")
     lines = transaction_lines(orders.filter(not_true("isTestOrder")), orgs, "arrived")
-    numbered = lines.withColumn("copy", F.row_number().over(Window.partitionBy(*lines.columns).orderBy(F.lit(0))))
     table = stored_lines(spark, path)
-    table.add(numbered.withColumn("isline", F.lit(True)).unionByName(markers, allowMissingColumns=True))
+    table.add(number_copies(lines).withColumn("isline", F.lit(True)).unionByName(markers, allowMissingColumns=True))
     table.compact()
 
 

@@ -24,10 +24,10 @@ from kiosklake.operators import flatten, state
 from kiosklake.operators.keys import latest_per_key
 from kiosklake.plans import event_facts, features, order_facts
 from kiosklake.plans.common import PLACED, REFUND_TYPES, placed_orders
-from kiosklake.plans.stored_facts import load_behaviour, load_survey_events, new_warehouse
+from kiosklake.plans.stored_facts import lasting_keys, load_behaviour, load_survey_events, new_warehouse
 from kiosklake.session import cut_lineage
 from kiosklake.sources import bronze
-from kiosklake.sources.stored import MergedTable, insert_by_day, move_mark, newest, newest_group, read_latest, write_version
+from kiosklake.sources.stored import MergedTable, insert_by_day, move_mark, newest, newest_group, number_copies, read_latest, write_version
 from kiosklake.sources.tables import Tables
 
 
@@ -140,6 +140,48 @@ def stored_recommendations(spark: SparkSession, warehouse: str) -> DataFrame:
     return order_facts.settled_recommendations(stored_orders(spark, warehouse, "recommendation_version"))
 
 
+#: Facts about upsell offers and modifiers, with a column that every row of theirs fills.
+UPSELL_FACTS = {"offer": "offeredid", "modifier_recommendation": "nimpressions", "modifier_impression": "locationid", "modifier_interaction": "sourceid"}
+
+
+def upsell_table(spark: SparkSession, warehouse: str, fact: str) -> MergedTable:
+    """An order's rows are those of its newest document version."""
+    return MergedTable(spark, f"{warehouse.rstrip('/')}/{fact}", newest_group(["transactionheaderid"], F.col("arrived").desc()))
+
+
+def store_upsell_facts(spark: SparkSession, docs: DataFrame, warehouse: str, menu: DataFrame, mods: DataFrame, orgs: DataFrame) -> None:
+    """Add what the order documents tell about offers, modifiers and upsell groups; then store their recommendations."""
+    docs = docs.persist()
+    recorded = order_facts.interactions_from(docs)
+    facts = {
+        "offer": order_facts.offer_analysis_from(docs, menu),
+        "modifier_recommendation": order_facts.modifier_recommendations_from(docs),
+        "modifier_impression": order_facts.impressions_from(docs, orgs),
+        "modifier_interaction": recorded.unionByName(order_facts.inferred_interactions_from(docs, mods), allowMissingColumns=True),
+    }
+    # The left join leaves one row for a version without any, so that rows of earlier versions go.
+    versions = placed_orders(docs, by_location=False).select(F.col("id").alias("transactionheaderid"), F.col("_ts").alias("arrived"))
+    for fact, rows in facts.items():
+        table = upsell_table(spark, warehouse, fact)
+        table.add(versions.join(number_copies(rows), "transactionheaderid", "left"))
+        table.compact()
+    lasting_keys(spark, f"{warehouse.rstrip('/')}/dim_upsell_group", order_facts.upsell_groups_from(docs).select("upsellgroupid"), "upsellgroupkey")
+    store_order_facts(spark, docs, warehouse, only=("recommendation_version",))
+    docs.unpersist()
+
+
+def stored_upsell_fact(spark: SparkSession, warehouse: str, fact: str) -> DataFrame:
+    """The current rows of one of the ``UPSELL_FACTS``."""
+    return upsell_table(spark, warehouse, fact).read().filter(F.col(UPSELL_FACTS[fact]).isNotNull()).drop("arrived", "copy")
+
+
+def load_upsell_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load offers, modifier facts and recommendations; returns the recommendations, which never change once converted."""
+    t, warehouse = Tables(spark, root), new_warehouse(spark, "upsell")
+    store_upsell_facts(spark, t.order_docs(), warehouse, t.menu_entries(), t.modifier_entries(), t.organizations())
+    return stored_recommendations(spark, warehouse)
+
+
 def event_tables(spark: SparkSession, warehouse: str) -> dict[str, MergedTable]:
     """The stored event facts whose rows may still change."""
     last = [F.col("happened").desc_nulls_last(), F.col("arrived").desc(), F.col("eventid").desc()]

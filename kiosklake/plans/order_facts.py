@@ -397,11 +397,6 @@ def settled_recommendations(versions: DataFrame) -> DataFrame:
     return settled.select("locationid", "transactionheaderid", "recommendationid", "offereditems", "s.selecteditems", (n_or_zero("s.selecteditems") > 0).alias("isconverted"))
 
 
-def load_upsell_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The recommendation fact after all documents have been applied in order of arrival."""
-    return settled_recommendations(prompt_versions(Tables(spark, root).order_docs()))
-
-
 def selected_quantity(c) -> Column:
     """Selected quantity text as int: ``true`` is 1, other text NULL."""
     return F.when(F.lower(F.trim(c)) == "true", F.lit(1)).otherwise(int_text(c))
@@ -445,7 +440,11 @@ def offer_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def modifier_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Orders with a header and at least one modifier impression."""
-    h = placed_orders(Tables(spark, root).order_docs(), by_location=False)
+    return modifier_recommendations_from(Tables(spark, root).order_docs())
+
+
+def modifier_recommendations_from(docs: DataFrame) -> DataFrame:
+    h = placed_orders(docs, by_location=False)
     imps = F.col("upsellInformation.modifierImpressions")
     h = h.filter(n_or_zero(imps) > 0)
     nrec = F.aggregate(imps, F.lit(0).cast("long"), lambda acc, m: acc + F.coalesce(F.size(m["recommendations"]), F.lit(0)).cast("long"))
@@ -460,7 +459,11 @@ def modifier_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def impression_facts(spark: SparkSession, root: str) -> DataFrame:
     """Modifier impression fact with the order's local time."""
     t = Tables(spark, root)
-    h = with_local_time(placed_orders(t.order_docs(), by_location=False), t.organizations())
+    return impressions_from(t.order_docs(), t.organizations())
+
+
+def impressions_from(docs: DataFrame, orgs: DataFrame) -> DataFrame:
+    h = with_local_time(placed_orders(docs, by_location=False), orgs)
     x = h.select("id", "locationId", "orderlocal", F.posexplode("upsellInformation.modifierImpressions").alias("mp", "m")).select(
         "id", "locationId", "orderlocal", "mp", F.col("m.itemId").alias("itemid"), F.posexplode("m.recommendations").alias("rp", "r")
     )
@@ -482,7 +485,11 @@ def impression_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def interaction_facts(spark: SparkSession, root: str) -> DataFrame:
     """Recorded modifier actions enriched with their item line (source 5)."""
-    h = placed_orders(Tables(spark, root).order_docs(), by_location=False)
+    return interactions_from(Tables(spark, root).order_docs())
+
+
+def interactions_from(docs: DataFrame) -> DataFrame:
+    h = placed_orders(docs, by_location=False)
     x = h.select("id", "locationId", "items", F.explode("upsellInformation.modifierInteractions").alias("a"))
     item = F.try_element_at(
         F.filter(
@@ -570,9 +577,13 @@ def labelled_options(h: DataFrame, mods: DataFrame) -> DataFrame:
 def inferred_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Inferred modifier actions for orders with no recorded action (source 6)."""
     t = Tables(spark, root)
-    h = placed_orders(t.order_docs(), by_location=False)
+    return inferred_interactions_from(t.order_docs(), t.modifier_entries())
+
+
+def inferred_interactions_from(docs: DataFrame, mods: DataFrame) -> DataFrame:
+    h = placed_orders(docs, by_location=False)
     h = h.filter(n_or_zero("upsellInformation.modifierInteractions") == 0)
-    x = labelled_options(h, t.modifier_entries())
+    x = labelled_options(h, mods)
     return x.select(
         F.col("locationId").alias("locationid"),
         F.col("id").alias("transactionheaderid"),
@@ -621,8 +632,11 @@ def decode_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def upsell_groups(spark: SparkSession, root: str) -> DataFrame:
     """Upsell groups seen in offers, with how many offered elements name each."""
-    docs = Tables(spark, root).order_docs().filter(F.col("type") == PLACED)
-    x = docs.select(F.explode("upsellInformation.upsellPrompt").alias("p")).select(F.explode("p.offeredItems").alias("o"))
+    return upsell_groups_from(Tables(spark, root).order_docs())
+
+
+def upsell_groups_from(docs: DataFrame) -> DataFrame:
+    x = docs.filter(F.col("type") == PLACED).select(F.explode("upsellInformation.upsellPrompt").alias("p")).select(F.explode("p.offeredItems").alias("o"))
     x = x.filter(F.col("o.upsellGroupId").isNotNull())
     return x.groupBy(F.col("o.upsellGroupId").alias("upsellgroupid")).agg(F.count(F.lit(1)).alias("offers"))
 

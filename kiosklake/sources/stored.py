@@ -83,6 +83,11 @@ def newest_group(keys: Sequence[str], *order: Column) -> Callable[[DataFrame], D
     return lambda rows: rows.withColumn("_place", place).filter("_place = 1").drop("_place").distinct()
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Rows with ``copy`` counting equal ones from 1, so that a merge which drops repeated loads keeps them apart."""
+    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0))))
+
+
 def insert_by_day(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], day: str) -> int:
     """Append the rows whose key is not stored yet to a table partitioned by ``day``; returns how many they were.
 

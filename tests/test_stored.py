@@ -230,3 +230,22 @@ def test_a_refreshed_week_and_organisation_leave_other_files_untouched(spark, me
     before = files(mapping / f"organizationid={owners[0]}")
     features.replace_mapping(spark, str(mapping), owners[1], links, menu.filter("locationid <> ''"), mods)
     assert before and files(mapping / f"organizationid={owners[0]}") == before
+
+
+def test_upsell_loads_in_any_portions_store_the_same_facts(spark, small, order_docs, tmp_path):
+    menu, mods, orgs = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("menu_entries", "modifier_entries", "organizations"))
+    wh = str(tmp_path)
+    for part in (order_docs.filter("_ts % 2 = 1"), order_docs.filter("_ts % 2 = 0"), order_docs.filter("_ts % 2 = 1")):
+        loads.store_upsell_facts(spark, part, wh, menu, mods, orgs)
+    recorded, inferred = order_facts.interaction_facts(spark, small), order_facts.inferred_interactions(spark, small)
+    wanted = {
+        "offer": order_facts.offer_analysis(spark, small),
+        "modifier_recommendation": order_facts.modifier_recommendations(spark, small),
+        "modifier_impression": order_facts.impression_facts(spark, small),
+        "modifier_interaction": recorded.unionByName(inferred, allowMissingColumns=True),
+    }
+    for fact, rows in wanted.items():
+        found = bag(loads.stored_upsell_fact(spark, wh, fact), *rows.columns)
+        assert found and found == bag(rows), fact
+    groups = spark.read.parquet(f"{wh}/dim_upsell_group")
+    assert bag(groups, "upsellgroupid") == bag(order_facts.upsell_groups(spark, small), "upsellgroupid")
