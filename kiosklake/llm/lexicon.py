@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kiosklake.llm.ship import share_file, ship_package
 from kiosklake.llm.tokens import WordCodec, text_batches, tokenizer_file
+from kiosklake.session import cut_lineage
 from kiosklake.sources.tables import Tables
 
 
@@ -132,7 +133,11 @@ def lexicon_codec(tokenizer: str, array: np.ndarray) -> WordCodec:
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts; counts are combined per task before they are shuffled."""
+    """The most frequent words of all texts, ``size`` at most, in order.
+
+    Counts are combined per task before they are shuffled.  A histogram of the counts, in steps of a ninth, tells from which
+    count on the words are few enough, so that only those reach the driver.  Words that stand once save nothing.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = WordCodec(tokenizer)
@@ -140,7 +145,14 @@ def frequent_words(docs: DataFrame, tokenizer: str, size: int) -> list[str]:
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    stepped = cut_lineage(counted.filter("n > 1").select("word", F.floor(8 * F.log2("n")).alias("step")))
+    steps, least, found = {r.step: r["count"] for r in stepped.groupBy("step").count().collect()}, None, 0
+    for step in sorted(steps, reverse=True):
+        found += steps[step]
+        if found > size:
+            break
+        least = step
+    return [] if least is None else sorted(r.word for r in stepped.filter(F.col("step") >= least).select("word").collect())
 
 
 def share_array(spark: SparkSession, array: np.ndarray) -> str:

@@ -105,6 +105,16 @@ def test_encoding_equals_the_tokenizers_library(docs, texts, nothing):
     assert lexicon.encode_documents(nothing, tokenizer_file()).count() == 0
 
 
+def test_only_the_most_frequent_words_are_chosen(spark):
+    # Word number i stands i times behind a space.
+    words = [first + second for first in "abcdefghij" for second in "klmn"]
+    docs = spark.createDataFrame([(" ".join(words[n:]),) for n in range(40)], "text string")
+    found = lexicon.frequent_words(docs, tokenizer_file(), 20)
+    assert len(found) > 10 and set(found) == {f" {w}" for w in words[-len(found) :]}
+    assert len(lexicon.frequent_words(docs, tokenizer_file(), 1000)) == 38
+    assert lexicon.frequent_words(docs.limit(0), tokenizer_file(), 20) == []
+
+
 def test_automaton_holds_exactly_its_words():
     rng = random.Random(4)
     entries = {bytes(rng.choice(b"abc") for _ in range(rng.randint(1, 6))): [rng.randint(0, 9)] * rng.randint(1, 3) for _ in range(300)}
