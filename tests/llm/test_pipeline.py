@@ -40,7 +40,13 @@ def test_each_stage_does_its_part(spark, tables):
     found = {r.doc_id: r.text for r in docs.collect()}
     assert docs.count() == len(found) and set(found) == set(range(60))
     assert [i for i, text in found.items() if passage in text] == [0]
-    assert all(found[i].startswith(prose(i, 120)) for i in found)
+    for i, text in found.items():
+        own = prose(i, 120)
+        if i % 10:
+            assert text == own
+        elif i:
+            # Bytes before the passage that two documents happen to share go with it.
+            assert own.startswith(text) and len(own) - len(text) < 16
 
 
 def test_packed_sequences_hold_every_kept_document(spark, tables):
