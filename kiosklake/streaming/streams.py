@@ -38,9 +38,17 @@ def event_stream(spark: SparkSession, path: str, max_files: int = 100) -> DataFr
     return spark.readStream.schema(KIOSK_EVENT).option("maxFilesPerTrigger", max_files).json(path)
 
 
-def count_landed_files(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_files: int = 100) -> None:
+def landed_stream(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """Like :func:`event_stream` for very many small files: micro-batches are bounded by their data, not by their files.
+
+    Each micro-batch has a fixed cost, so their number should follow the amount of data.
+    """
+    return spark.readStream.schema(KIOSK_EVENT).option("maxBytesPerTrigger", max_bytes).json(path)
+
+
+def count_landed_files(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_bytes: int = 1 << 28) -> None:
     """Process each new event file once: append its rows' path and arrival to ``sink``."""
-    rows = event_stream(spark, f"{landing.rstrip('/')}/events/raw/*/*/*/*", max_files).select(
+    rows = landed_stream(spark, f"{landing.rstrip('/')}/events/raw/*/*/*/*", max_bytes).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"(events/raw/.*)$", 1).alias("bronze_path"), "_ts"
     )
     q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink).trigger(availableNow=True).start()
@@ -163,9 +171,9 @@ def settle_milestones(rows: DataFrame, milestones=MERGED_MILESTONES) -> DataFram
     return merged.select("location", "token", "device", *columns)
 
 
-def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, table: str, max_files: int = 100) -> None:
+def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, table: str, max_bytes: int = 1 << 28) -> None:
     """Add each micro-batch's milestones to the stored table at ``table``; stored rows are neither read nor rewritten."""
-    src = event_stream(spark, path, max_files).withColumn("_path", F.col("_metadata.file_path"))
+    src = landed_stream(spark, path, max_bytes).withColumn("_path", F.col("_metadata.file_path"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         stored = MergedTable(spark, table, settle_milestones)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from kiosklake.sources import bronze
+from kiosklake.streaming import streams
 
 
 def land(folder, texts: dict[str, str]) -> None:
@@ -37,3 +38,19 @@ def test_odd_order_files(spark, tmp_path):
     docs = bronze.read_bronze_orders(spark, str(tmp_path), ["2025/01/31/17", "2025/01/31/18"])
     assert docs.columns[-1] == "bronze_path"
     assert sorted((r.bronze_path.split("/")[-1], r.id or "") for r in docs.collect()) == [("broken", ""), ("list", "a"), ("list", "b")]
+
+
+def events(tmp_path) -> str:
+    rows = {f"part-{i}.json": json.dumps({"id": str(i), "module": "kiosk", "token": "t", "location": "l", "category": "session", "type": "started", "instant": "2025-01-31T17:00:00Z", "_ts": i}) for i in range(150)}
+    land(tmp_path / "events/raw/2025/01/31/17", rows)
+    return str(tmp_path)
+
+
+def batches(checkpoint) -> int:
+    return sum(name.isdigit() for name in os.listdir(checkpoint / "commits"))
+
+
+def test_counting_small_files_takes_one_micro_batch(spark, tmp_path):
+    streams.count_landed_files(spark, events(tmp_path), str(tmp_path / "cp"), str(tmp_path / "sink"))
+    assert streams.file_counts(spark, str(tmp_path / "sink")).filter("rows = 1").count() == 150
+    assert batches(tmp_path / "cp") == 1
