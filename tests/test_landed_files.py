@@ -54,3 +54,9 @@ def test_counting_small_files_takes_one_micro_batch(spark, tmp_path):
     streams.count_landed_files(spark, events(tmp_path), str(tmp_path / "cp"), str(tmp_path / "sink"))
     assert streams.file_counts(spark, str(tmp_path / "sink")).filter("rows = 1").count() == 150
     assert batches(tmp_path / "cp") == 1
+
+
+def test_merging_small_files_takes_one_micro_batch(spark, tmp_path):
+    streams.merge_milestones_stream(spark, f"{events(tmp_path)}/events/raw/*/*/*/*", str(tmp_path / "cp"), str(tmp_path / "table"))
+    assert streams.stored_milestones(spark, str(tmp_path / "table")).count() == 1
+    assert batches(tmp_path / "cp") == 1
