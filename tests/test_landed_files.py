@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -40,8 +41,8 @@ def test_odd_order_files(spark, tmp_path):
     assert sorted((r.bronze_path.split("/")[-1], r.id or "") for r in docs.collect()) == [("broken", ""), ("list", "a"), ("list", "b")]
 
 
-def events(tmp_path) -> str:
-    rows = {f"part-{i}.json": json.dumps({"id": str(i), "module": "kiosk", "token": "t", "location": "l", "category": "session", "type": "started", "instant": "2025-01-31T17:00:00Z", "_ts": i}) for i in range(150)}
+def events(tmp_path, files: int = 150) -> str:
+    rows = {f"part-{i}.json": json.dumps({"id": str(i), "module": "kiosk", "token": "t", "location": "l", "category": "session", "type": "started", "instant": "2025-01-31T17:00:00Z", "_ts": i}) for i in range(files)}
     land(tmp_path / "events/raw/2025/01/31/17", rows)
     return str(tmp_path)
 
@@ -60,3 +61,19 @@ def test_merging_small_files_takes_one_micro_batch(spark, tmp_path):
     streams.merge_milestones_stream(spark, f"{events(tmp_path)}/events/raw/*/*/*/*", str(tmp_path / "cp"), str(tmp_path / "table"))
     assert streams.stored_milestones(spark, str(tmp_path / "table")).count() == 1
     assert batches(tmp_path / "cp") == 1
+
+
+def test_small_event_files_share_tasks(spark, tmp_path):
+    rows = bronze.read_bronze_events(spark, events(tmp_path, 700), ["2025/01/31/17"])
+    assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.id, r.bronze_path) for r in rows.collect()} == {(str(i), f"events/raw/2025/01/31/17/part-{i}.json") for i in range(700)}
+
+
+def test_large_and_compressed_event_files_are_read_too(spark, tmp_path, monkeypatch):
+    # Made up for the test: a small file with odd lines, a large and a compressed one.
+    monkeypatch.setattr(bronze, "WHOLE_FILE", 100)
+    large = "\n".join(json.dumps({"id": f"d{i}"}) for i in range(20))
+    land(tmp_path / "events/raw/2025/01/31/17", {"small.json": '{"id": "a"}\r\n\n {"id": "b"}\n{"id": "c', "large.json": large})
+    (tmp_path / "events/raw/2025/01/31/17/packed.json.gz").write_bytes(gzip.compress(b'{"id": "e"}'))
+    found = {(r.bronze_path.split("/")[-1], r.id or "") for r in bronze.read_bronze_events(spark, str(tmp_path)).collect()}
+    assert found == {("large.json", f"d{i}") for i in range(20)} | {("packed.json.gz", "e"), ("small.json", ""), ("small.json", "a"), ("small.json", "b")}
