@@ -17,6 +17,9 @@ processes what has landed and stops; state lives in the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +41,36 @@ def event_stream(spark: SparkSession, path: str, max_files: int = 100) -> DataFr
     return spark.readStream.schema(KIOSK_EVENT).option("maxFilesPerTrigger", max_files).json(path)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams started here list the files of a micro-batch in a few tasks per core, not one per file (up to 10,000)."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def landed_stream(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """Like :func:`event_stream` for very many small files: micro-batches are bounded by their data, not by their files.
 
-    Each micro-batch has a fixed cost, so their number should follow the amount of data.
+    Each micro-batch has a fixed cost, so their number should follow the amount of data, and each should keep all cores busy.
     """
     return spark.readStream.schema(KIOSK_EVENT).option("maxBytesPerTrigger", max_bytes).json(path)
 
 
-def count_landed_files(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_bytes: int = 1 << 28) -> None:
+def count_landed_files(spark: SparkSession, landing: str, checkpoint: str, sink: str, max_bytes: int = 1 << 32) -> None:
     """Process each new event file once: append its rows' path and arrival to ``sink``."""
     rows = landed_stream(spark, f"{landing.rstrip('/')}/events/raw/*/*/*/*", max_bytes).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"(events/raw/.*)$", 1).alias("bronze_path"), "_ts"
     )
-    q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink).trigger(availableNow=True).start()
+    with few_listing_tasks(spark):
+        q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink).trigger(availableNow=True).start()
     _run(q)
 
 
@@ -171,7 +190,7 @@ def settle_milestones(rows: DataFrame, milestones=MERGED_MILESTONES) -> DataFram
     return merged.select("location", "token", "device", *columns)
 
 
-def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, table: str, max_bytes: int = 1 << 28) -> None:
+def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, table: str, max_bytes: int = 1 << 32) -> None:
     """Add each micro-batch's milestones to the stored table at ``table``; stored rows are neither read nor rewritten."""
     src = landed_stream(spark, path, max_bytes).withColumn("_path", F.col("_metadata.file_path"))
 
@@ -180,7 +199,8 @@ def merge_milestones_stream(spark: SparkSession, path: str, checkpoint: str, tab
         stored.add(batch_milestones(batch, F.regexp_extract("_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})", 1)))
         stored.compact()
 
-    q = src.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with few_listing_tasks(spark):
+        q = src.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
 
 

@@ -77,3 +77,11 @@ def test_large_and_compressed_event_files_are_read_too(spark, tmp_path, monkeypa
     (tmp_path / "events/raw/2025/01/31/17/packed.json.gz").write_bytes(gzip.compress(b'{"id": "e"}'))
     found = {(r.bronze_path.split("/")[-1], r.id or "") for r in bronze.read_bronze_events(spark, str(tmp_path)).collect()}
     assert found == {("large.json", f"d{i}") for i in range(20)} | {("packed.json.gz", "e"), ("small.json", ""), ("small.json", "a"), ("small.json", "b")}
+
+
+def test_listing_a_micro_batch_takes_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with streams.few_listing_tasks(spark):
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(key) == before
